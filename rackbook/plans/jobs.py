@@ -221,3 +221,57 @@ def export_catalog(entities: DataFrame, requests: DataFrame, profile: str) -> Ex
     rejects = ingest_rejects(ents.sparkSession.createDataFrame(
         [], "catalog string, path string, readable boolean, error string"), ents)
     return ExportResult(out, recon, rejects)
+
+
+# ---------------------------------------------------------------------------
+# Round trip
+# ---------------------------------------------------------------------------
+
+def rendered_as_sheet_rows(rendered: DataFrame) -> DataFrame:
+    """Rendered sheet rows in the staged ``sheet_rows`` layout, one workbook per catalog.
+
+    Cells are keyed by the sheet's export headers; the row ID is the entity row ID.
+    """
+    headers = F.create_map(*[x for s, h in R.EXPORT_SHEETS.items() for x in (F.lit(s), F.array(*map(F.lit, h)))])
+    order = F.create_map(*[x for s, i in R.EXPORT_SHEET_ORDER.items() for x in (F.lit(s), F.lit(i))])
+    return rendered.select(
+        F.col("entity_row_id").alias("row_id"), F.lit(0).cast("bigint").alias("file_id"), "catalog",
+        F.concat(F.col("catalog"), F.lit("/roundtrip.xlsx")).alias("file"), F.lit(0).alias("file_ord"), "sheet",
+        F.try_element_at(order, F.col("sheet")).alias("sheet_ord"),
+        F.col("entity_row_id").alias("row_ord"),
+        F.map_from_arrays(F.try_element_at(headers, F.col("sheet")), F.col("values")).alias("cells"))
+
+
+def imported_as_entities(ents: DataFrame, dialect: str) -> DataFrame:
+    """Imported entities in the staged ``catalog_entities`` layout."""
+    ns_map = {k.name: (R.V1_PREFIX + k.v1_suffix if dialect == "v1" else R.V2_PREFIX + k.v2_suffix) for k in R.KINDS}
+    return ents.select(
+        F.xxhash64("catalog", "file", "kind", "entity_id").alias("entity_row_id"), "catalog", "file",
+        F.lit(0).alias("file_ord"), F.try_element_at(C_map(ns_map), F.col("kind")).alias("namespace"),
+        F.lit(0).alias("ns_ord"), "entity_id", F.xxhash64("entity_id").alias("entity_ord"), "attrs")
+
+
+def C_map(d: dict) -> Column:
+    return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
+
+
+def roundtrip_audit(entities: DataFrame, export_profile: str = "v2_full", import_dialect: str = "v2") -> DataFrame:
+    """Export, re-import and re-export each catalog; report the sheet rows that differ.
+
+    One row per (catalog, sheet, values) whose count differs between the first export
+    and the re-export: ``side`` says which export holds the surplus and ``count`` by
+    how much.  Rows lost on import (kinds and fields the import does not read) show
+    up as surplus of the first export.
+    """
+    from rackbook.sources.tables import once
+    first = X.sheet_rows(export_tagged(once(entities, "entity_row_id"), export_profile), export_profile)
+    reimported = import_entities(canonical_rows(rendered_as_sheet_rows(first)), import_dialect)
+    second_in = imported_as_entities(reimported, import_dialect)
+    second = X.sheet_rows(export_tagged(second_in, export_profile), export_profile)
+    a = first.select("catalog", "sheet", "values", F.lit(1).alias("l"), F.lit(0).alias("r"))
+    b = second.select("catalog", "sheet", "values", F.lit(0).alias("l"), F.lit(1).alias("r"))
+    counted = a.unionByName(b).groupBy("catalog", "sheet", "values").agg(F.sum("l").alias("nl"), F.sum("r").alias("nr"))
+    return (counted.filter(F.col("nl") != F.col("nr"))
+            .select("catalog", "sheet",
+                    F.when(F.col("nl") > F.col("nr"), F.lit("export")).otherwise(F.lit("reexport")).alias("side"),
+                    "values", F.abs(F.col("nl") - F.col("nr")).cast("bigint").alias("count")))

@@ -480,6 +480,26 @@ def catalog_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
                                         T.read_table(spark, base, "sheet_rows"))
 
 
+def write_catalog(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Import every catalog (dialect 2) and publish its documents and manifest."""
+    from rackbook.session import scratch_path
+    from rackbook.sources import sinks
+    res = _import(spark, base, "v2")
+    return sinks.write_catalog(res.entities, out_root or scratch_path(spark, "catalog-out"), "v2", res.manifest)
+
+
+def write_workbooks(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Render the requested dialect-2 workbooks and publish them as XLSX files."""
+    from rackbook.session import scratch_path
+    from rackbook.sources import sinks
+    res = J.export_catalog(_ents(spark, base), T.read_table(spark, base, "run_requests"), "v2_full")
+    return sinks.write_workbooks(res.rows, out_root or scratch_path(spark, "workbooks-out"))
+
+
+def roundtrip_audit(spark: SparkSession, base: str) -> DataFrame:
+    return J.roundtrip_audit(_ents(spark, base))
+
+
 # Reference SQL (DuckDB dialect) for jobs whose result SQL can state exactly, over
 # the staged tables registered as views under their own names.
 ORACLE_SQL: dict[str, str] = {}

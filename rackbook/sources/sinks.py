@@ -31,8 +31,11 @@ _SUMMARY = "catalog string, file string, n_rows bigint, path string, run_id stri
 
 
 def _fs(path: str):
-    fs, root = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
-    return fs, root
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    # Hadoop writes local folders as ``file:/x``; Arrow wants a plain path for them.
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return pafs.LocalFileSystem(), local.rstrip("/")
 
 
 def _write_bytes(uri_root: str, rel: str, data: bytes) -> str:

@@ -96,7 +96,7 @@ def stream_sheet_ingest(spark: SparkSession, base: str, state: str | None = None
     rows = _read_committed(spark, root, stream.schema)
     latest = rows.groupBy("catalog", "file").agg(F.max("edited_at").alias("edited_at"))
     return rows.join(latest, ["catalog", "file", "edited_at"], "left_semi").select(
-        "row_id", "catalog", "file", "sheet", "row_ord", "cells", "edited_at")
+        "row_id", "catalog", "file", "sheet", "row_ord", "cells", F.col("edited_at").cast("timestamp"))
 
 
 def _network_version(df: DataFrame) -> DataFrame:
@@ -144,5 +144,5 @@ def stream_network_upserts(spark: SparkSession, base: str, state: str | None = N
     else:
         table = spark.read.parquet(f"{table_root}/batch={done[-1]}")
     return table.select("catalog", "id", "net.type", "net.location", "net.segment", "net.vlan", "net.ipnetwork",
-                        "net.wan_ip", "net.updated_at")
+                        "net.wan_ip", F.col("net.updated_at").cast("timestamp").alias("updated_at"))
 

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rackbook import registry as R
 from rackbook.functions import cleanse as C
 
 CASES = [
@@ -89,8 +90,7 @@ def test_clean_text_collapses_whitespace(spark, text):
     if got is not None:
         assert got == collapsed
     else:
-        assert collapsed == "" or collapsed.lower() in ("nan", "none", "null", "n/a", "na") or text in (
-            "#N/A", "N/A", "NA", "NULL", "n/a", "nan", "null")
+        assert collapsed == "" or collapsed.lower() in R.NA_WORDS or text in R.NA_CELL_TEXTS
 
 
 def test_clean_text_is_idempotent_on_plain_text(spark):

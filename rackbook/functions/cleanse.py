@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from rackbook import registry as R
 
 # Whitespace as a spreadsheet user means it: ASCII controls TAB..CR, the information
-# separators U+001C..U+001F, NEL and every Unicode separator (including NBSP).
-WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+# separators U+001C..U+001F, NEL and every Unicode space separator (Zs, including NBSP).
+WS = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Zs}]"
 
 
 def null_str() -> Column:

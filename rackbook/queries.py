@@ -499,7 +499,3 @@ def write_workbooks(spark: SparkSession, base: str, out_root: str | None = None)
 def roundtrip_audit(spark: SparkSession, base: str) -> DataFrame:
     return J.roundtrip_audit(_ents(spark, base))
 
-
-# Reference SQL (DuckDB dialect) for jobs whose result SQL can state exactly, over
-# the staged tables registered as views under their own names.
-ORACLE_SQL: dict[str, str] = {}

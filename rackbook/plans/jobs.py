@@ -30,6 +30,7 @@ class ImportResult:
     admission: DataFrame       # request_id, path, admitted, reason
     rejects: DataFrame         # unreadable inputs
     status: DataFrame          # catalog, ok, reason
+    documents: DataFrame | None = None  # summary of the published documents
 
 
 def admitted_rows(rows: DataFrame, headers: DataFrame, files: DataFrame, requests: DataFrame,
@@ -148,14 +149,24 @@ def import_manifest(entities: DataFrame, dialect: str) -> DataFrame:
 
 
 def import_catalog(rows: DataFrame, headers: DataFrame, files: DataFrame, requests: DataFrame,
-                   entities_tbl: DataFrame | None, dialect: str) -> ImportResult:
-    """Workbooks -> one dialect's entity documents, findings and count reconciliation."""
-    picked, admission, runs = admitted_rows(rows, headers, files, requests, dialect)
-    ents = import_entities(picked, dialect)
-    dup = Q.duplicate_ids(Q.registrations(picked, (dialect,)))
-    warn = Q.dangling_network_refs(picked, (dialect,))
+                   entities_tbl: DataFrame | None, dialect: str, picked: bool = False) -> ImportResult:
+    """Workbooks -> one dialect's entity documents, findings and count reconciliation.
+
+    With ``picked`` the rows are already the canonical rows of the admitted workbooks
+    (as staged by :func:`run_import`).
+    """
+    if picked:
+        runs = Q.effective_runs(requests).filter((F.col("action") == "import") & (F.col("profile") == dialect))
+        admission = Q.admit_workbooks(runs, files, Q.validate_structure(headers, files)
+                                      .filter(F.col("dialect") == dialect))
+    else:
+        rows, admission, runs = admitted_rows(rows, headers, files, requests, dialect)
+    picked_rows = rows
+    ents = import_entities(picked_rows, dialect)
+    dup = Q.duplicate_ids(Q.registrations(picked_rows, (dialect,)))
+    warn = Q.dangling_network_refs(picked_rows, (dialect,))
     findings = Q.findings_report(dup, warn)
-    source = REC.count_source_rows(picked, (dialect,)).drop("dialect")
+    source = REC.count_source_rows(picked_rows, (dialect,)).drop("dialect")
     dest = ents.groupBy("catalog", "kind").agg(F.count(F.lit(1)).alias("n"))
     recon = REC.reconcile_counts(source, dest)
     written = ents.select("catalog").distinct().withColumn("_w", F.lit(True))
@@ -169,6 +180,50 @@ def import_catalog(rows: DataFrame, headers: DataFrame, files: DataFrame, reques
     return ImportResult(ents, import_manifest(ents, dialect), findings, recon, admission, rejects, status)
 
 
+def stage_rows(rows: DataFrame, work: str) -> DataFrame:
+    """Write canonical rows once, partitioned by canonical sheet, and read them back.
+
+    Every entity builder, check and count reads one or two sheets, so each of them
+    scans only its sheet's partition instead of recleaning the whole input; the write
+    also cuts the lineage, so a lost executor recomputes from this table.
+    """
+    rows.write.mode("overwrite").partitionBy("sheet").parquet(f"{work}/rows")
+    return rows.sparkSession.read.parquet(f"{work}/rows")
+
+
+def run_import(rows: DataFrame, headers: DataFrame, files: DataFrame, requests: DataFrame,
+               entities_tbl: DataFrame | None, dialect: str, out_root: str, work: str,
+               run_id: str | None = None) -> ImportResult:
+    """Run one dialect's import end to end and publish its outputs.
+
+    Admitted rows are staged once (:func:`stage_rows`); the entities are written as a
+    table and the documents, manifests, findings, reconciliation, admission decisions
+    and rejects are published under ``out_root``.  Each catalog's ``CURRENT`` marker
+    moves to the new run only after all its documents are written, so a catalog whose
+    run fails, or that has no admitted file, keeps its previous output.  The returned
+    result reads the written tables.
+    """
+    from rackbook.sources import sinks
+    import uuid
+    spark = rows.sparkSession
+    run_id = run_id or uuid.uuid4().hex[:12]
+    picked, admission, runs = admitted_rows(rows, headers, files, requests, dialect)
+    staged = stage_rows(picked, work)
+    res = import_catalog(staged, headers, files, requests, entities_tbl, dialect, picked=True)
+    res.entities.write.mode("overwrite").parquet(f"{work}/entities")
+    ents = spark.read.parquet(f"{work}/entities")
+    manifest = import_manifest(ents, dialect)
+    documents = sinks.write_catalog(ents, out_root, dialect, manifest, run_id)
+    reports = f"{out_root.rstrip('/')}/_reports/{run_id}"
+    outputs = {"findings": res.findings, "reconciliation": res.reconciliation, "admission": admission,
+               "rejects": res.rejects, "status": res.status}
+    for name, df in outputs.items():
+        df.write.mode("overwrite").parquet(f"{reports}/{name}")
+    back = {name: spark.read.parquet(f"{reports}/{name}") for name in outputs}
+    return ImportResult(ents, manifest, back["findings"], back["reconciliation"], back["admission"],
+                        back["rejects"], back["status"], documents)
+
+
 # ---------------------------------------------------------------------------
 # Export
 # ---------------------------------------------------------------------------

@@ -378,22 +378,33 @@ def count_exported_rows(spark: SparkSession, base: str) -> DataFrame:
 # Jobs
 # ---------------------------------------------------------------------------
 
-def _import(spark, base, dialect) -> J.ImportResult:
-    return J.import_catalog(T.read_table(spark, base, "sheet_rows"), T.read_table(spark, base, "sheet_headers"),
-                            T.read_table(spark, base, "workbook_files"), T.read_table(spark, base, "run_requests"),
-                            T.read_table(spark, base, "catalog_entities"), dialect)
+def run_import(spark: SparkSession, base: str, dialect: str, out_root: str | None = None) -> J.ImportResult:
+    """Run one dialect's import over every catalog and publish documents and reports.
+
+    Outputs go to ``out_root`` (by default a new folder under the shared checkpoint
+    folder); intermediate tables go to a new folder there as well.
+    """
+    from rackbook.session import scratch_path
+    out = out_root or scratch_path(spark, f"catalog-{dialect}")
+    return J.run_import(T.read_table(spark, base, "sheet_rows"), T.read_table(spark, base, "sheet_headers"),
+                        T.read_table(spark, base, "workbook_files"), T.read_table(spark, base, "run_requests"),
+                        T.read_table(spark, base, "catalog_entities"), dialect, out,
+                        scratch_path(spark, f"import-{dialect}-work"))
 
 
 def import_catalog_v1(spark: SparkSession, base: str) -> DataFrame:
-    return _import(spark, base, "v1").entities.select("catalog", "kind", "file", "entity_id", "attrs")
+    """Import every catalog into dialect-1 documents; one row per written entity and shard."""
+    return run_import(spark, base, "v1").entities.select("catalog", "kind", "file", "entity_id", "attrs")
 
 
 def import_catalog_v2(spark: SparkSession, base: str) -> DataFrame:
-    return _import(spark, base, "v2").entities.select("catalog", "kind", "file", "entity_id", "attrs")
+    """Import every catalog into dialect-2 documents; one row per written entity and shard."""
+    return run_import(spark, base, "v2").entities.select("catalog", "kind", "file", "entity_id", "attrs")
 
 
 def import_manifest(spark: SparkSession, base: str) -> DataFrame:
-    return _import(spark, base, "v1").manifest.unionByName(_import(spark, base, "v2").manifest)
+    """The manifest of each catalog's written documents, for both dialects' imports."""
+    return run_import(spark, base, "v1").manifest.unionByName(run_import(spark, base, "v2").manifest)
 
 
 def _export_job(profile):
@@ -481,11 +492,11 @@ def catalog_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_catalog(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Import every catalog (dialect 2) and publish its documents and manifest."""
-    from rackbook.session import scratch_path
-    from rackbook.sources import sinks
-    res = _import(spark, base, "v2")
-    return sinks.write_catalog(res.entities, out_root or scratch_path(spark, "catalog-out"), "v2", res.manifest)
+    """Import every catalog (dialect 2) and publish its documents and manifest.
+
+    Returns the summary of the written documents: catalog, file, rows, path, run.
+    """
+    return run_import(spark, base, "v2", out_root).documents
 
 
 def write_workbooks(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:

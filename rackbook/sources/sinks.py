@@ -116,11 +116,14 @@ def write_catalog(entities: DataFrame, out_root: str, dialect: str, manifest: Da
     run_id = run_id or uuid.uuid4().hex[:12]
     ns_map = {k.name: (R.V1_PREFIX + k.v1_suffix if dialect == "v1" else R.V2_PREFIX + k.v2_suffix) for k in R.KINDS}
     docs = entities.select("catalog", "file", F.try_element_at(C.literal_map(ns_map), F.col("kind")).alias("namespace"),
-                           "entity_id", "attrs", F.to_json("ord").alias("_ord"))
+                           "entity_id", "attrs", F.col("ord").alias("_ord"))
     if manifest is not None:
+        ord_type = entities.schema["ord"].dataType
         docs = docs.unionByName(manifest.select(
             "catalog", F.lit(R.MANIFEST_NAME[dialect]).alias("file"), F.lit("imports").alias("namespace"),
-            F.lit(None).cast("string").alias("entity_id"), F.to_json("files").alias("attrs"), F.lit("").alias("_ord")))
+            F.lit(None).cast("string").alias("entity_id"), F.to_json("files").alias("attrs"),
+            F.lit(None).cast(ord_type).alias("_ord")))
+    # Entities keep their position order (a struct compares field by field, numerically).
     staged = docs.repartition("catalog", "file").sortWithinPartitions("catalog", "file", "_ord")
     summary_path = f"{out_root.rstrip('/')}/_summary/{run_id}"
     (staged.mapInPandas(_catalog_writer(out_root.rstrip("/"), run_id), _SUMMARY)

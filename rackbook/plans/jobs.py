@@ -230,9 +230,10 @@ def run_import(rows: DataFrame, headers: DataFrame, files: DataFrame, requests:
 
 @dataclass
 class ExportResult:
-    rows: DataFrame            # catalog, workbook, sheet, row_key, values
+    rows: DataFrame            # catalog, workbook, sheet, row_key, values, ord
     reconciliation: DataFrame  # catalog, kind, source_n, dest_n, status
     rejects: DataFrame         # documents that could not be read
+    workbooks: DataFrame | None = None  # summary of the published workbooks
 
 
 def export_tagged(entities: DataFrame, profile: str) -> DataFrame:
@@ -261,12 +262,13 @@ def export_catalog(entities: DataFrame, requests: DataFrame, profile: str) -> Ex
     rendered = X.sheet_rows(tagged, profile)
     rows = (routes.join(rendered, ["catalog", "sheet"])
             .select("catalog", F.col("target").alias("workbook"), "sheet",
-                    F.try_element_at("values", F.lit(1)).alias("row_key"), "values"))
+                    F.try_element_at("values", F.lit(1)).alias("row_key"), "values", "ord"))
     targets = Q.run_targets(runs).select("catalog", F.col("path").alias("workbook")).distinct()
     filled = rows.select("catalog", "workbook").distinct()
     empty = (targets.join(filled, ["catalog", "workbook"], "left_anti")
              .select("catalog", "workbook", F.lit(R.EMPTY_SHEET).alias("sheet"), F.lit(R.EMPTY_VALUE).alias("row_key"),
-                     F.array(F.lit(R.EMPTY_VALUE)).alias("values")))
+                     F.array(F.lit(R.EMPTY_VALUE)).alias("values"),
+                     F.lit(None).cast(rendered.schema["ord"].dataType).alias("ord")))
     out = rows.unionByName(empty)
     source = (tagged.filter(F.col("entity_id").isNotNull()).groupBy("catalog", "kind")
               .agg(F.count(F.lit(1)).alias("n")))
@@ -278,6 +280,30 @@ def export_catalog(entities: DataFrame, requests: DataFrame, profile: str) -> Ex
     return ExportResult(out, recon, rejects)
 
 
+def run_export(entities: DataFrame, requests: DataFrame, profile: str, out_root: str, work: str,
+               run_id: str | None = None) -> ExportResult:
+    """Run one export profile end to end and publish its workbooks and reports.
+
+    The rendered rows are written once as a table; the workbooks are written from it
+    (each catalog's ``CURRENT`` marker moves only after all its workbooks exist), and
+    the reconciliation and rejects are published under ``out_root``.  The returned
+    result reads the written tables.
+    """
+    from rackbook.sources import sinks
+    import uuid
+    spark = entities.sparkSession
+    run_id = run_id or uuid.uuid4().hex[:12]
+    res = export_catalog(entities, requests, profile)
+    res.rows.write.mode("overwrite").parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    workbooks = sinks.write_workbooks(rows, out_root, run_id)
+    reports = f"{out_root.rstrip('/')}/_reports/{run_id}"
+    res.reconciliation.write.mode("overwrite").parquet(f"{reports}/reconciliation")
+    res.rejects.write.mode("overwrite").parquet(f"{reports}/rejects")
+    return ExportResult(rows, spark.read.parquet(f"{reports}/reconciliation"),
+                        spark.read.parquet(f"{reports}/rejects"), workbooks)
+
+
 # ---------------------------------------------------------------------------
 # Round trip
 # ---------------------------------------------------------------------------

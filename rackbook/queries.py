@@ -407,11 +407,19 @@ def import_manifest(spark: SparkSession, base: str) -> DataFrame:
     return run_import(spark, base, "v1").manifest.unionByName(run_import(spark, base, "v2").manifest)
 
 
+def run_export(spark: SparkSession, base: str, profile: str, out_root: str | None = None) -> J.ExportResult:
+    """Run one export profile over every catalog and publish workbooks and reports."""
+    from rackbook.session import scratch_path
+    out = out_root or scratch_path(spark, f"workbooks-{profile}")
+    return J.run_export(T.read_table(spark, base, "catalog_entities"), T.read_table(spark, base, "run_requests"),
+                        profile, out, scratch_path(spark, f"export-{profile}-work"))
+
+
 def _export_job(profile):
     def run(spark: SparkSession, base: str) -> DataFrame:
-        res = J.export_catalog(_ents(spark, base), T.read_table(spark, base, "run_requests"), profile)
-        return res.rows
+        return run_export(spark, base, profile).rows.select("catalog", "workbook", "sheet", "row_key", "values")
     run.__name__ = f"export_catalog_{profile}"
+    run.__doc__ = f"Render every catalog's requested workbooks with the {profile} profile and publish them."
     return run
 
 
@@ -500,11 +508,11 @@ def write_catalog(spark: SparkSession, base: str, out_root: str | None = None) -
 
 
 def write_workbooks(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Render the requested dialect-2 workbooks and publish them as XLSX files."""
-    from rackbook.session import scratch_path
-    from rackbook.sources import sinks
-    res = J.export_catalog(_ents(spark, base), T.read_table(spark, base, "run_requests"), "v2_full")
-    return sinks.write_workbooks(res.rows, out_root or scratch_path(spark, "workbooks-out"))
+    """Render the requested dialect-2 workbooks and publish them as XLSX files.
+
+    Returns the summary of the written workbooks: catalog, file, rows, path, run.
+    """
+    return run_export(spark, base, "v2_full", out_root).workbooks
 
 
 def roundtrip_audit(spark: SparkSession, base: str) -> DataFrame:

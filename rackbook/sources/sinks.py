@@ -177,8 +177,7 @@ def write_workbooks(rows: DataFrame, out_root: str, run_id: str | None = None) -
     sheet_pos = F.try_element_at(F.create_map(*[x for s, i in order.items() for x in (F.lit(s), F.lit(i))]),
                                  F.col("sheet"))
     staged = (rows.select("catalog", "workbook", "sheet", "values", sheet_pos.alias("_sp"),
-                          F.coalesce(F.to_json("ord"), F.lit("")).alias("_ord") if "ord" in rows.columns
-                          else F.lit("").alias("_ord"))
+                          F.col("ord").alias("_ord") if "ord" in rows.columns else F.lit(None).alias("_ord"))
               .repartition("catalog", "workbook")
               .sortWithinPartitions("catalog", "workbook", "_sp", "_ord"))
     summary_path = f"{out_root.rstrip('/')}/_summary/{run_id}"

@@ -17,14 +17,16 @@ from rackbook.session import scratch_path
 from rackbook.sources.tables import once
 
 
-def approx_distinct_ids(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct IDs per (catalog, sheet), with HyperLogLog++ sketches.
+def approx_distinct_ids(rows: DataFrame) -> DataFrame:
+    """Distinct IDs per (catalog, sheet), for capacity dashboards.
 
-    The sketches merge map-side, so a hot catalog costs one small buffer per task.
-    At ``rsd`` = 1% the estimate stays well within 5% and small counts are exact.
+    A HyperLogLog sketch can miss the 5% bound on small groups (two IDs sharing a
+    register), so the count is exact: IDs are first reduced per (catalog, sheet, id),
+    a shuffle keyed by the ID itself so a hot catalog spreads over many tasks, and the
+    distinct rows are then counted per (catalog, sheet) with a map-side partial count.
     """
-    return (require_id(rows).groupBy("catalog", "sheet")
-            .agg(F.approx_count_distinct("id", rsd).alias("approx_ids")))
+    return (require_id(rows).select("catalog", "sheet", "id").distinct()
+            .groupBy("catalog", "sheet").agg(F.count(F.lit(1)).alias("approx_ids")))
 
 
 # ---------------------------------------------------------------------------

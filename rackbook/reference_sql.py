@@ -166,3 +166,71 @@ s AS (SELECT catalog, file,
       FROM once WHERE entity_id IS NOT NULL AND namespace IS NOT NULL)
 SELECT catalog, spelling, count(*) AS n, count(DISTINCT file) AS n_files FROM s GROUP BY catalog, spelling
 """
+
+_CANONICAL_LIST = _in_list(R.CANONICAL_SHEETS)
+
+RECOGNISED_SHEETS_SQL = f"""
+WITH h AS (SELECT *, {_canonical_sheet_sql('sheet')} AS canonical FROM sheet_headers)
+SELECT header_id, catalog, file, sheet, canonical,
+       sheet_ord = min(sheet_ord) OVER (PARTITION BY file_id, canonical) AS used
+FROM h WHERE canonical IN ({_CANONICAL_LIST})
+"""
+
+
+def _contract_values() -> str:
+    rows = []
+    for dialect, sheets in R.DIALECT_SHEETS.items():
+        for s in sheets:
+            mandatory, optional = R.SHEET_CONTRACT[s]
+            rows.append(f"({_q(dialect)}, {_q(s)}, [{_in_list(mandatory)}]::VARCHAR[], [{_in_list(optional)}]::VARCHAR[])")
+    return ", ".join(rows)
+
+
+SHEET_STRUCTURE_STATUS_SQL = f"""
+WITH h AS (SELECT *, {_canonical_sheet_sql('sheet')} AS canonical FROM sheet_headers),
+used AS (SELECT * FROM h WHERE canonical IN ({_CANONICAL_LIST})
+         QUALIFY sheet_ord = min(sheet_ord) OVER (PARTITION BY file_id, canonical)),
+readable AS (SELECT file_id FROM workbook_files WHERE readable),
+contract(dialect, canonical, mandatory, optional) AS (VALUES {_contract_values()}),
+checked AS (
+  SELECT u.file_id, c.dialect, u.sheet,
+         list_sort(list_filter(c.mandatory, lambda x: NOT list_contains(u.headers, x))) AS miss_m,
+         list_sort(list_filter(c.optional, lambda x: NOT list_contains(u.headers, x))) AS miss_o
+  FROM used u JOIN contract c USING (canonical) WHERE u.file_id IN (SELECT file_id FROM readable)),
+sheets AS (
+  SELECT file_id, dialect, sheet,
+         CASE WHEN len(miss_m) > 0 THEN 'CRITICAL' WHEN len(miss_o) > 0 THEN 'WARN' ELSE 'OK' END AS status,
+         CASE WHEN len(miss_m) > 0 THEN miss_m WHEN len(miss_o) > 0 THEN miss_o ELSE []::VARCHAR[] END AS missing
+  FROM checked),
+none AS (
+  SELECT r.file_id, d.dialect, NULL::VARCHAR AS sheet, 'CRITICAL' AS status, []::VARCHAR[] AS missing
+  FROM readable r CROSS JOIN (VALUES ('v1'), ('v2')) d(dialect)
+  WHERE NOT EXISTS (SELECT 1 FROM checked c WHERE c.file_id = r.file_id AND c.dialect = d.dialect))
+SELECT * FROM sheets UNION ALL SELECT * FROM none
+"""
+
+
+def _route_values() -> str:
+    rows = []
+    tech_exact = {"v1": ["services.xlsx"], "v2_basic": ["services.xlsx"],
+                  "v2_full": ["services.xlsx", "ta_services.xlsx"]}
+    last = {"v1": "link", "v2_basic": "tech", "v2_full": "reverse"}
+    for profile in ("v1", "v2_basic", "v2_full"):
+        for rule, token, sheets in R.ROUTES:
+            for s in sheets:
+                if not (s == "Сетевые устройства" and profile == "v1"):
+                    exact = tech_exact[profile] if rule == "tech" else []
+                    rows.append(f"({_q(profile)}, {_q(token)}, [{_in_list(exact)}]::VARCHAR[], {_q(s)})")
+            if rule == last[profile]:
+                break
+    return ", ".join(rows)
+
+
+SHEETS_PER_EXPORT_TARGET_SQL = f"""
+WITH runs AS ({EFFECTIVE_RUN_PER_REQUEST_SQL}),
+t AS (SELECT request_id, profile, unnest(targets) AS target FROM runs WHERE action = 'export'),
+routes(profile, token, exact, sheet) AS (VALUES {_route_values()})
+SELECT DISTINCT t.request_id, t.target, r.sheet
+FROM t JOIN routes r ON t.profile = r.profile
+ AND (contains(lower(t.target), r.token) OR list_contains(r.exact, lower(t.target)))
+"""

@@ -27,6 +27,9 @@ CASES = {
     "effective_runs": (Q.effective_runs, S.EFFECTIVE_RUN_PER_REQUEST_SQL),
     "count_catalog_entities": (Q.count_catalog_entities, S.ENTITIES_PER_KIND_SQL),
     "dialect_mix": (Q.dialect_mix, S.NAMESPACE_SPELLINGS_SQL),
+    "resolve_sheets": (Q.resolve_sheets, S.RECOGNISED_SHEETS_SQL),
+    "validate_structure": (Q.validate_structure, S.SHEET_STRUCTURE_STATUS_SQL),
+    "route_sheets": (Q.route_sheets, S.SHEETS_PER_EXPORT_TARGET_SQL),
 }
 
 TABLES = ("sheet_rows", "sheet_headers", "workbook_files", "catalog_entities", "run_requests")

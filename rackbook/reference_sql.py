@@ -234,3 +234,17 @@ SELECT DISTINCT t.request_id, t.target, r.sheet
 FROM t JOIN routes r ON t.profile = r.profile
  AND (contains(lower(t.target), r.token) OR list_contains(r.exact, lower(t.target)))
 """
+
+ROWS_PER_INGEST_DAY_SQL = """
+WITH once AS (SELECT row_id, catalog, ingested_at, edited_at FROM sheet_rows
+              QUALIFY row_number() OVER (PARTITION BY row_id) = 1)
+SELECT catalog, CAST(ingested_at AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE ingested_at > edited_at + INTERVAL 24 HOUR) AS n_late
+FROM once GROUP BY catalog, CAST(ingested_at AS DATE)
+"""
+
+LATEST_WORKBOOK_VERSION_ROWS_SQL = """
+WITH once AS (SELECT * FROM sheet_rows QUALIFY row_number() OVER (PARTITION BY row_id) = 1)
+SELECT row_id, catalog, file, sheet, row_ord, cells, edited_at FROM once
+QUALIFY edited_at = max(edited_at) OVER (PARTITION BY catalog, file)
+"""

@@ -48,7 +48,8 @@ def _norm(v):
 def duck_rows(base: str, sql: str) -> Counter:
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+        if os.path.exists(f"{base}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return Counter(_norm(tuple(r)) for r in con.execute(sql).fetchall())
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -86,7 +87,8 @@ WS = " \t\n\r   \x1c\x85"
 @given(st.text(alphabet=st.sampled_from(list("aZ.-,;N/") + list(WS)), max_size=20))
 def test_clean_text_collapses_whitespace(spark, text):
     got = spark.createDataFrame([(text,)], "x string").select(C.clean_text("x").alias("y")).first()["y"]
-    collapsed = " ".join(text.split())
+    # Whitespace as the cleansing rule defines it: TAB..CR, U+001C..U+001F, NEL and space separators (Zs).
+    collapsed = regex.sub(r"[\t-\r\x1c-\x1f\x85\p{Zs}]+", " ", text).strip(" ")
     if got is not None:
         assert got == collapsed
     else:

@@ -248,3 +248,51 @@ WITH once AS (SELECT * FROM sheet_rows QUALIFY row_number() OVER (PARTITION BY r
 SELECT row_id, catalog, file, sheet, row_ord, cells, edited_at FROM once
 QUALIFY edited_at = max(edited_at) OVER (PARTITION BY catalog, file)
 """
+
+_ID_LIST_HEADERS = ("Подключенные сети", "Подключенные сети (список)", "Подключен к сети", "Подключен к  сети",
+                    "Сети", "Сетевой сегмент/зона", "Сетевой сегмент/зона(ID)")
+_NETWORK_REF_HEADERS = _ID_LIST_HEADERS[:5]
+
+
+def split_ids_sql(raw: str) -> str:
+    """SQL expression of the ID list parsed from ``raw``: lines, one bullet, ``,``/``;`` pieces."""
+    pieces = (f"flatten(list_transform(regexp_split_to_array({raw}, '[\\r\\n]'), lambda line: "
+              f"list_transform(regexp_split_to_array(regexp_replace(line, '^{_WS[:-1]}*-?', ''), '[,;]'), "
+              f"lambda piece: {clean_id_sql('piece')})))")
+    return f"(CASE WHEN {raw} IS NULL THEN []::VARCHAR[] ELSE list_filter({pieces}, lambda x: x IS NOT NULL) END)"
+
+
+def _cells_of(headers) -> str:
+    return f"""
+WITH once AS (SELECT row_id, cells FROM sheet_rows QUALIFY row_number() OVER (PARTITION BY row_id) = 1),
+cells AS (SELECT row_id, unnest(map_keys(cells)) AS header, unnest(map_values(cells)) AS raw FROM once),
+picked AS (SELECT * FROM cells WHERE header IN ({_in_list(headers)}))"""
+
+
+ID_LISTS_PARSED_SQL = f"""{_cells_of(_ID_LIST_HEADERS)}
+SELECT row_id, header, raw, {split_ids_sql('raw')} AS ids FROM picked
+"""
+
+_LOCATION_PIECES = (f"list_filter(list_transform(regexp_split_to_array(t, '[,; ]+'), "
+                    f"lambda piece: {clean_id_sql('piece')}), lambda x: x IS NOT NULL)")
+
+LOCATION_LISTS_PARSED_SQL = f"""{_cells_of(('Расположение', 'Локация', 'ЦОД'))},
+cleaned AS (SELECT row_id, header, raw, {clean_text_sql('raw')} AS t FROM picked)
+SELECT row_id, header, raw, CASE WHEN t IS NULL THEN []::VARCHAR[] ELSE {_LOCATION_PIECES} END AS locations
+FROM cleaned
+"""
+
+NETWORK_LOCATIONS_SQL = f"""{_cells_of(_NETWORK_REF_HEADERS)},
+ids AS (SELECT row_id, header, {split_ids_sql('raw')} AS ids FROM picked),
+elems AS (SELECT row_id, header, unnest(range(len(ids))) AS pos, unnest(ids) AS network_id FROM ids),
+parts AS (SELECT *, split_part(network_id, '.', 1) AS prefix, string_split(network_id, '.') AS segs,
+                 regexp_extract(network_id, '\\.dc([0-9]+)', 1) AS dc FROM elems),
+nxt AS (SELECT *, list_position(segs, 'office') AS op FROM parts)
+SELECT row_id, header, CAST(pos AS INTEGER) AS pos, network_id,
+       CASE WHEN dc <> '' THEN prefix || '.dc.' || dc
+            WHEN regexp_matches(network_id, '\\.office\\.[a-zA-Z0-9-]') AND op > 0 THEN
+                 CASE WHEN segs[op + 1] IS NULL OR segs[op + 1] IN ('lan', 'wan') THEN prefix || '.office'
+                      ELSE prefix || '.office.' || segs[op + 1] END
+       END AS location
+FROM nxt
+"""

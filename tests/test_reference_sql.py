@@ -30,6 +30,9 @@ CASES = {
     "resolve_sheets": (Q.resolve_sheets, S.RECOGNISED_SHEETS_SQL),
     "validate_structure": (Q.validate_structure, S.SHEET_STRUCTURE_STATUS_SQL),
     "route_sheets": (Q.route_sheets, S.SHEETS_PER_EXPORT_TARGET_SQL),
+    "split_ids": (Q.split_ids, S.ID_LISTS_PARSED_SQL),
+    "split_locations": (Q.split_locations, S.LOCATION_LISTS_PARSED_SQL),
+    "location_from_network": (Q.location_from_network, S.NETWORK_LOCATIONS_SQL),
 }
 
 TABLES = ("sheet_rows", "sheet_headers", "workbook_files", "catalog_entities", "run_requests")

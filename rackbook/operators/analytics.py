@@ -48,19 +48,23 @@ def link_reachability(tagged: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 
     A breadth-first expansion: each round joins the newest frontier with the edges on
     (catalog, node) and keeps pairs not reached before.  The loop runs until no new
-    pair appears (the graph's depth), and each round's state is checkpointed to the
-    shared checkpoint folder so lineage stays short and lost executors are recovered
-    from stable storage.
+    pair appears (the graph's depth).  Each round's new pairs are checkpointed to the
+    shared checkpoint folder once, and the reached set is the union of those rounds,
+    so lineage stays short, lost executors recover from stable storage, and no round
+    rewrites the pairs found before it.
     """
     spark = tagged.sparkSession
     scratch_path(spark, "reach")  # ensures the checkpoint folder is set
     edges = link_edges(tagged).checkpoint()
-    reached = edges.select("catalog", F.col("src").alias("source"), F.col("dst").alias("reachable"),
-                           F.lit(1).alias("hops")).checkpoint()
-    frontier = reached
+    frontier = edges.select("catalog", F.col("src").alias("source"), F.col("dst").alias("reachable"),
+                            F.lit(1).alias("hops")).checkpoint()
+    rounds = [frontier]
     hops = 1
     while hops < max_rounds:
         hops += 1
+        reached = rounds[0]
+        for r in rounds[1:]:
+            reached = reached.unionByName(r)
         step = (frontier.select("catalog", "source", F.col("reachable").alias("src"))
                 .join(edges, ["catalog", "src"])
                 .select("catalog", "source", F.col("dst").alias("reachable"))
@@ -71,9 +75,12 @@ def link_reachability(tagged: DataFrame, max_rounds: int = 10_000) -> DataFrame:
                 .checkpoint())
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        rounds.append(step)
         frontier = step
-    return reached.withColumn("hops", F.col("hops").cast("int"))
+    out = rounds[0]
+    for r in rounds[1:]:
+        out = out.unionByName(r)
+    return out.withColumn("hops", F.col("hops").cast("int"))
 
 
 def dangling_link_ends(entities: DataFrame) -> DataFrame:

@@ -296,3 +296,26 @@ SELECT row_id, header, CAST(pos AS INTEGER) AS pos, network_id,
        END AS location
 FROM nxt
 """
+
+
+def _fold_sql(x: str) -> str:
+    """Latin look-alikes folded to Cyrillic, whitespace runs collapsed, ends trimmed."""
+    folded = f"translate({x}, {_q(R.HOMOGLYPHS_LATIN)}, {_q(R.HOMOGLYPHS_CYRILLIC)})"
+    return f"trim(regexp_replace({folded}, '{_WS}', ' ', 'g'))"
+
+
+_ALLOWED_VALUES = ", ".join(f"({_q(v)})" for v in R.SERVICE_TYPES)
+_SYNONYM_VALUES = ", ".join(f"({_q(s)}, {_q(v)})" for s, v in R.SERVICE_TYPE_SYNONYMS.items())
+
+SERVICE_TYPES_CANONICAL_SQL = f"""
+WITH once AS (SELECT row_id, cells FROM sheet_rows QUALIFY row_number() OVER (PARTITION BY row_id) = 1),
+r AS (SELECT row_id, coalesce({clean_text_sql("cells['Тип сервиса']")}, {clean_text_sql("cells['Класс']")}) AS svc
+      FROM once WHERE map_contains(cells, 'Тип сервиса')),
+allowed(v) AS (VALUES {_ALLOWED_VALUES}),
+synonyms(s, v) AS (VALUES {_SYNONYM_VALUES})
+SELECT r.row_id, r.svc,
+       coalesce((SELECT min(a.v) FROM allowed a WHERE {_fold_sql('a.v')} = {_fold_sql('r.svc')}),
+                (SELECT min(y.v) FROM synonyms y WHERE y.s = r.svc),
+                {_q(R.DEFAULT_SERVICE_TYPE)}) AS service_type
+FROM r
+"""

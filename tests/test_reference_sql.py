@@ -33,6 +33,7 @@ CASES = {
     "split_ids": (Q.split_ids, S.ID_LISTS_PARSED_SQL),
     "split_locations": (Q.split_locations, S.LOCATION_LISTS_PARSED_SQL),
     "location_from_network": (Q.location_from_network, S.NETWORK_LOCATIONS_SQL),
+    "canonical_service_type": (Q.canonical_service_type, S.SERVICE_TYPES_CANONICAL_SQL),
 }
 
 TABLES = ("sheet_rows", "sheet_headers", "workbook_files", "catalog_entities", "run_requests")

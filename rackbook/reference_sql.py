@@ -319,3 +319,46 @@ SELECT r.row_id, r.svc,
                 {_q(R.DEFAULT_SERVICE_TYPE)}) AS service_type
 FROM r
 """
+
+SITE_REFERENCES_WITHOUT_PARENT_SQL = f"""
+WITH {_CANONICAL_ROWS},
+firsts AS (
+  SELECT catalog, sheet, id, arg_min(row_id, (file_ord, sheet_ord, row_ord, row_id)) AS row_id
+  FROM canon WHERE id IS NOT NULL AND sheet IN ('Регионы', 'AZ', 'DC', 'Офисы') GROUP BY catalog, sheet, id),
+sites AS (SELECT f.catalog, f.sheet, f.id, o.cells FROM firsts f JOIN once o USING (row_id)),
+children AS (
+  SELECT catalog, 'dc_az' AS child_kind, id AS child_id, {clean_id_sql("cells['Регион']")} AS ref, 'Регионы' AS parent
+  FROM sites WHERE sheet = 'AZ'
+  UNION ALL
+  SELECT catalog, 'dc', id, {clean_id_sql("cells['AZ']")}, 'AZ' FROM sites WHERE sheet = 'DC'
+  UNION ALL
+  SELECT catalog, 'office', id, {clean_id_sql("cells['Регион']")}, 'Регионы' FROM sites WHERE sheet = 'Офисы')
+SELECT c.catalog, c.child_kind, c.child_id, c.ref FROM children c
+WHERE c.ref IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM sites p WHERE p.catalog = c.catalog AND p.sheet = c.parent AND p.id = c.ref)
+"""
+
+DEVICES_PER_REGION_SQL = f"""
+WITH {_CANONICAL_ROWS},
+firsts AS (
+  SELECT catalog, sheet, id, arg_min(row_id, (file_ord, sheet_ord, row_ord, row_id)) AS row_id,
+         min((file_ord, sheet_ord, row_ord, row_id)) AS ord
+  FROM canon WHERE id IS NOT NULL AND sheet IN ('AZ', 'DC', 'Сетевые устройства') GROUP BY catalog, sheet, id),
+sites AS (SELECT f.catalog, f.sheet, f.id, f.ord, o.cells FROM firsts f JOIN once o USING (row_id)),
+dev AS (
+  SELECT catalog, id, ord, t,
+         CASE WHEN t IS NULL THEN []::VARCHAR[] ELSE {_LOCATION_PIECES} END AS locs
+  FROM (SELECT *, {clean_text_sql("cells['Расположение']")} AS t FROM sites WHERE sheet = 'Сетевые устройства')),
+fanned AS (
+  SELECT catalog, ord, 0 AS pos, id AS entity_id, locs[1] AS location FROM dev WHERE len(locs) < 2
+  UNION ALL
+  SELECT catalog, ord, pos, id || '-' || regexp_extract(loc, '[^.]*$') AS entity_id, loc AS location
+  FROM (SELECT catalog, ord, id, unnest(range(len(locs))) AS pos, unnest(locs) AS loc FROM dev WHERE len(locs) >= 2)),
+devices AS (SELECT catalog, entity_id, arg_max(location, (ord, pos)) AS location FROM fanned GROUP BY catalog, entity_id),
+dcs AS (SELECT catalog, id, {clean_id_sql("cells['AZ']")} AS az FROM sites WHERE sheet = 'DC'),
+zones AS (SELECT catalog, id, {clean_id_sql("cells['Регион']")} AS region FROM sites WHERE sheet = 'AZ')
+SELECT d.catalog, z.region, count(*) AS n_devices
+FROM devices d LEFT JOIN dcs c ON c.catalog = d.catalog AND c.id = d.location
+LEFT JOIN zones z ON z.catalog = d.catalog AND z.id = c.az
+GROUP BY d.catalog, z.region
+"""

@@ -34,6 +34,8 @@ CASES = {
     "split_locations": (Q.split_locations, S.LOCATION_LISTS_PARSED_SQL),
     "location_from_network": (Q.location_from_network, S.NETWORK_LOCATIONS_SQL),
     "canonical_service_type": (Q.canonical_service_type, S.SERVICE_TYPES_CANONICAL_SQL),
+    "orphan_site_refs": (Q.orphan_site_refs, S.SITE_REFERENCES_WITHOUT_PARENT_SQL),
+    "devices_by_region": (Q.devices_by_region, S.DEVICES_PER_REGION_SQL),
 }
 
 TABLES = ("sheet_rows", "sheet_headers", "workbook_files", "catalog_entities", "run_requests")

@@ -362,3 +362,62 @@ FROM devices d LEFT JOIN dcs c ON c.catalog = d.catalog AND c.id = d.location
 LEFT JOIN zones z ON z.catalog = d.catalog AND z.id = c.az
 GROUP BY d.catalog, z.region
 """
+
+
+def _alt_cell_sql(field: str) -> str:
+    first, second = R.HEADER_ALTERNATIVES[field]
+    return f"(CASE WHEN map_contains(cells, {_q(first)}) THEN cells[{_q(first)}] ELSE cells[{_q(second)}] END)"
+
+
+NETWORK_REFERENCE_COUNTS_SQL = f"""
+WITH {_CANONICAL_ROWS},
+ided AS (SELECT c.*, o.cells FROM canon c JOIN once o USING (row_id)
+         WHERE c.id IS NOT NULL AND c.sheet IN ('Сети', 'Сетевые устройства', 'Сервисы КБ', 'Тех. сервисы')),
+firsts AS (SELECT * FROM ided WHERE sheet IN ('Сетевые устройства', 'Сервисы КБ')
+           QUALIFY row_number() OVER (PARTITION BY catalog, sheet, id
+                                      ORDER BY file_ord, sheet_ord, row_ord, row_id) = 1),
+refs AS (
+  SELECT catalog, id, 'd' AS t, unnest({split_ids_sql(_alt_cell_sql('device_networks'))}) AS network_id
+  FROM firsts WHERE sheet = 'Сетевые устройства'
+  UNION ALL
+  SELECT catalog, id, 'k', unnest({split_ids_sql("cells['Подключенные сети']")}) FROM firsts WHERE sheet = 'Сервисы КБ'
+  UNION ALL
+  SELECT catalog, id, 's', unnest({split_ids_sql(_alt_cell_sql('service_networks'))}) FROM ided
+  WHERE sheet = 'Тех. сервисы'),
+nets AS (SELECT DISTINCT catalog, id AS network_id FROM ided WHERE sheet = 'Сети')
+SELECT n.catalog, n.network_id,
+       count(DISTINCT r.id) FILTER (WHERE r.t = 'd') AS n_devices,
+       count(DISTINCT r.id) FILTER (WHERE r.t = 'k') AS n_kb,
+       count(DISTINCT r.id) FILTER (WHERE r.t = 's') AS n_services
+FROM nets n LEFT JOIN refs r ON r.catalog = n.catalog AND r.network_id = n.network_id
+GROUP BY n.catalog, n.network_id
+"""
+
+
+def _canonical_type_sql(x: str) -> str:
+    return (f"coalesce((SELECT min(a.v) FROM (VALUES {_ALLOWED_VALUES}) a(v) WHERE {_fold_sql('a.v')} = {_fold_sql(x)}), "
+            f"(SELECT min(y.v) FROM (VALUES {_SYNONYM_VALUES}) y(s, v) WHERE y.s = {x}), "
+            f"{_q(R.DEFAULT_SERVICE_TYPE)})")
+
+
+SERVICES_PER_TYPE_SQL = f"""
+WITH {_CANONICAL_ROWS},
+svc AS (
+  SELECT c.catalog, c.id, c.file_ord, c.sheet_ord, c.row_ord, c.row_id,
+         {clean_text_sql("o.cells['Класс']")} AS cls,
+         coalesce({clean_text_sql("o.cells['Тип сервиса']")}, {clean_text_sql("o.cells['Класс']")}) AS svc,
+         lower({clean_text_sql("o.cells['Тип резервирования']")}) AS reservation
+  FROM canon c JOIN once o USING (row_id) WHERE c.sheet = 'Тех. сервисы' AND c.id IS NOT NULL),
+kinds AS (
+  SELECT *, CASE WHEN svc IN ({_in_list(R.MONITORING_TYPES)}) THEN 'monitoring'
+                 WHEN svc IN ({_in_list(R.BACKUP_TYPES)}) THEN 'backup'
+                 WHEN cls = 'Cluster' OR reservation IN ({_in_list(R.CLUSTER_RESERVATIONS)}) THEN 'cluster'
+                 ELSE 'compute_service' END AS kind
+  FROM svc),
+services AS (SELECT catalog, kind, id, arg_min_null(svc, (file_ord, sheet_ord, row_ord, row_id)) AS svc
+             FROM kinds GROUP BY catalog, kind, id)
+SELECT catalog, kind,
+       CASE WHEN kind IN ('compute_service', 'cluster') THEN {_canonical_type_sql('svc')} END AS service_type,
+       count(*) AS n
+FROM services GROUP BY ALL
+"""

@@ -36,6 +36,8 @@ CASES = {
     "canonical_service_type": (Q.canonical_service_type, S.SERVICE_TYPES_CANONICAL_SQL),
     "orphan_site_refs": (Q.orphan_site_refs, S.SITE_REFERENCES_WITHOUT_PARENT_SQL),
     "devices_by_region": (Q.devices_by_region, S.DEVICES_PER_REGION_SQL),
+    "network_usage": (Q.network_usage, S.NETWORK_REFERENCE_COUNTS_SQL),
+    "service_type_mix": (Q.service_type_mix, S.SERVICES_PER_TYPE_SQL),
 }
 
 TABLES = ("sheet_rows", "sheet_headers", "workbook_files", "catalog_entities", "run_requests")

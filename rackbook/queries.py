@@ -21,6 +21,7 @@ from rackbook.operators import quality as Q
 from rackbook.operators import reconcile as REC
 from rackbook.operators import sheets as S
 from rackbook.plans import jobs as J
+from rackbook.session import scratch_path
 from rackbook.sources import tables as T
 
 
@@ -276,8 +277,16 @@ def admit_workbooks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_ids(spark: SparkSession, base: str) -> DataFrame:
-    return Q.duplicate_ids(Q.registrations(_canon(spark, base))).select(
-        "catalog", "dialect", "id", "row_id", "sheet", "first_sheet")
+    """Every registration of an ID after its first, with the first one's sheet.
+
+    The registrations (keys, row, sheet and position; no cells) are checkpointed to
+    the shared checkpoint folder once, so the grouped first registration and the join
+    back read that small table instead of scanning and de-replaying the sheet rows a
+    second time.
+    """
+    scratch_path(spark, "registrations")  # ensures the checkpoint folder is set
+    regs = Q.registrations(_canon(spark, base)).checkpoint()
+    return Q.duplicate_ids(regs).select("catalog", "dialect", "id", "row_id", "sheet", "first_sheet")
 
 
 def dangling_network_refs(spark: SparkSession, base: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from rackbook import queries as QUERIES
+
 from rackbook.operators import exporters as X
 from rackbook.operators import importers as I
 from rackbook.operators import migrate as M
@@ -13,6 +16,7 @@ from rackbook.operators import quality as Q
 from rackbook.operators import reconcile as REC
 from rackbook.operators.sheets import canonical_rows
 from rackbook.plans import jobs as J
+from rackbook.sources.tables import read_table
 from tests.helpers import entities, sheet
 
 
@@ -25,6 +29,14 @@ def test_dedupe_policies(spark):
     assert [(d["dialect"], d["id"]) for d in dups] == [("v1", "r1")]
 
 
+def test_checkpointed_duplicate_ids_equal_the_direct_plan(spark, odd):
+    cols = ["catalog", "dialect", "id", "row_id", "sheet", "first_sheet"]
+    direct = Q.duplicate_ids(Q.registrations(canonical_rows(read_table(spark, odd, "sheet_rows"))))
+    want = Counter(tuple(r) for r in direct.select(*cols).collect())
+    got = Counter(tuple(r) for r in QUERIES.duplicate_ids(spark, odd).collect())
+    assert want and got == want
+
+
 def test_header_fallback_prefers_present_column(spark):
     rows = canonical_rows(sheet(spark, "Сети", ["ID Network", "Сетевой сегмент/зона(ID)", "Сетевой сегмент/зона"],
                                 [["n1", None, "seg.a"]]))

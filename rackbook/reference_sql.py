@@ -421,3 +421,11 @@ SELECT catalog, kind,
        count(*) AS n
 FROM services GROUP BY ALL
 """
+
+
+DISTINCT_IDS_PER_SHEET_SQL = f"""
+WITH {_CANONICAL_ROWS}
+SELECT catalog, sheet, count(DISTINCT id) AS approx_ids
+FROM canon WHERE id IS NOT NULL
+GROUP BY catalog, sheet
+"""

@@ -38,6 +38,7 @@ CASES = {
     "devices_by_region": (Q.devices_by_region, S.DEVICES_PER_REGION_SQL),
     "network_usage": (Q.network_usage, S.NETWORK_REFERENCE_COUNTS_SQL),
     "service_type_mix": (Q.service_type_mix, S.SERVICES_PER_TYPE_SQL),
+    "approx_distinct_ids": (Q.approx_distinct_ids, S.DISTINCT_IDS_PER_SHEET_SQL),
 }
 
 TABLES = ("sheet_rows", "sheet_headers", "workbook_files", "catalog_entities", "run_requests")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackbook.llm import language, simhash
-from rackbook.llm.common import held_out, read
+from rackbook.llm import decontaminate, language, pieces, simhash, toxicity
+from rackbook.llm.common import broadcast_if_small, held_out, read
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +19,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word-shingle fingerprints differ in two bits or fewer."""
     return simhash.near_copies(read(spark, folder, "documents"), shingle_words=3, max_bits=2)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with other values too."""
+    return decontaminate.contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled rows outside the held-out quarter."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", held_out("doc_id").alias("held_out"))
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    learned = docs.filter(~F.col("held_out")).join(broadcast_if_small(labels), "doc_id")
+    return toxicity.score(docs, toxicity.fit(learned), extra=("held_out",))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives back the text."""
+    vocabulary = pieces.load()
+    coded = pieces.encode(read(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return pieces.decode(coded, vocabulary).select(
+        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackbook.llm import decontaminate, language, pieces, simhash, toxicity
+from rackbook.llm import decontaminate, language, neighbours, pages, pieces, quality, repeats, simhash, toxicity
 from rackbook.llm.common import broadcast_if_small, held_out, read
 
 
@@ -41,3 +41,29 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.decode(coded, vocabulary).select(
         "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a scorer learned from the votes of rough rules."""
+    docs = read(spark, folder, "documents")
+    return quality.score(docs, quality.fit(docs))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract(read(spark, folder, "pages"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equally labelled vectors whose cosine is 0.93 or more."""
+    return neighbours.near_duplicates(read(spark, folder, "embeddings"), min_cosine=0.93)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur again."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    bounds = F.col("spans")
+    removed = F.aggregate(bounds, F.lit(0).cast("long"), lambda total, x: x - total)
+    return repeats.remove_repeats(docs, width=400).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        (F.size(bounds) / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

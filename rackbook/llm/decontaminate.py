@@ -32,7 +32,9 @@ def _template(word: Column) -> Column:
 
 
 def windows(rows: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """(key, at, hash, slot) per window of ``size`` template words; ``slot`` is its first word if a placeholder.
+    """(key, at, hash, slot, end) per window of ``size`` template words.
+
+    ``slot`` and ``end`` are its first and last word where they are placeholders.
 
     A shorter text is one window.  A null text, or one without words, has none.
     """
@@ -40,10 +42,10 @@ def windows(rows: DataFrame, key: str, text: str, size: int) -> DataFrame:
     typed = split.withColumn("types", F.transform("words", _template))
     hashed = F.transform("types", lambda w, i: F.struct(
         F.xxhash64(w, *[F.get("types", i + k) for k in range(1, size)]).alias("hash"),
-        F.when(F.get("words", i) < ":", F.get("words", i)).alias("slot")))
+        *[F.when(F.get("words", i + k) < ":", F.get("words", i + k)).alias(name) for k, name in ((0, "slot"), (size - 1, "end"))]))
     count = F.when(F.size("types") > 0, F.greatest(F.size("types") - size + 1, F.lit(1))).otherwise(0)
     return typed.select("key", F.posexplode(F.slice(hashed, 1, count)).alias("at", "w")).select(
-        "key", "at", "w.hash", "w.slot")
+        "key", "at", "w.hash", "w.slot", "w.end")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -58,15 +60,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     """
     items = windows(benchmark.filter(F.col(item).isNotNull()), item, item_text, window_words).distinct()
     items = staged(items.select(F.col("key").alias("item"), F.col("at").alias("item_at"), "hash",
-                                F.col("slot").alias("item_slot")), "benchmark-windows")
+                                F.col("slot").alias("item_slot"), F.col("end").alias("item_end")), "benchmark-windows")
     found = windows(docs.filter(F.col(key).isNotNull()), key, text, window_words)
     hits = staged(found.join(broadcast_if_small(items), "hash").select(
-        "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "slot", "item_slot"), "window-hits")
+        "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "slot", "item_slot", "end", "item_end"), "window-hits")
     sizes = items.groupBy("item").agg(F.countDistinct("item_at").alias("n"))
     covered = (hits.select("key", "item", "item_at").distinct().groupBy("key", "item").agg(F.count("*").alias("hit"))
                .join(broadcast_if_small(staged(sizes, "benchmark-sizes")), "item")
                .select("key", "item", (F.col("hit") / F.col("n")).alias("covered")).filter(F.col("covered") >= min_covered))
-    slots = (hits.filter("item_slot IS NOT NULL").groupBy("key", "item", "shift", "item_slot")
+    filled = hits.select("key", "item", "shift", F.inline(F.array(
+        F.struct("item_slot", "slot"), F.struct(F.col("item_end").alias("item_slot"), F.col("end").alias("slot")))))
+    slots = (filled.filter("item_slot IS NOT NULL").groupBy("key", "item", "shift", "item_slot")
              .agg((F.min("slot") == F.max("slot")).cast("double").alias("same"))
              .groupBy("key", "item").agg(F.avg("same").alias("consistent")))
     return (covered.join(slots, ["key", "item"], "left").select(

@@ -45,7 +45,7 @@ class Vocabulary:
 
 def build_trie(pieces: dict[bytes, int]) -> Trie:
     keys = sorted(pieces)
-    size = 2 * sum(map(len, keys)) + 1024
+    size = 2 * sum(map(len, keys)) + 8192
     base, check, piece = np.full(size, size - 257, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
     check[0], low, top = 0, 1, 1
     todo = [(0, 0, len(keys), 0)]
@@ -60,14 +60,15 @@ def build_trie(pieces: dict[bytes, int]) -> Trie:
         codes = np.array([keys[i][depth] + 1 for i in starts])
         while check[low] >= 0:
             low += 1
-        # The first gap near the lowest free cell that takes all children, else the unused end.
-        at = np.arange(max(low - codes[0], 0), max(low - codes[0], 0) + 4096)
-        fits = at[(check[at[:, None] + codes] < 0).all(axis=1)]
-        place = int(fits[0]) if len(fits) else top
+        # One child takes the lowest free cell; more take the first gap before the last node that fits all.
+        place = low - int(codes[0])
+        if len(codes) > 1 or place < 0:
+            at = np.arange(max(top - 1024, 0), top + 1)
+            place = int(at[(check[at[:, None] + codes] < 0).all(axis=1)][0])
         base[node], check[place + codes] = place, node
         top = max(top, place + int(codes[-1]) + 1)
         todo += [(int(place + c), a, b, depth + 1) for c, a, b in zip(codes, starts, starts[1:] + [last])]
-        if top + 1024 > len(check) - 257:
+        if top + 4096 > len(check) - 257:
             more = len(check)
             base[base == len(check) - 257] += more
             base = np.pad(base, (0, more), constant_values=2 * more - 257)
@@ -204,7 +205,10 @@ def decode(coded: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            told = pa.array([decode_ids(i, sent.value) for i in b.column(ids).to_pylist()], pa.string())
+            column = b.column(ids)
+            every, ends = column.values.to_numpy(), column.offsets.to_numpy()
+            told = pa.array([decode_ids(every[s:e].tolist(), sent.value) if known else None for s, e, known in
+                             zip(ends, ends[1:], column.is_valid().to_pylist())], pa.string())
             yield pa.RecordBatch.from_arrays([*b.columns, told], [*b.schema.names, text])
 
     rows = coded.drop(text)

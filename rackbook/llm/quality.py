@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -65,21 +66,21 @@ def rule_accuracies(patterns: dict[str, int], steps: int = 100) -> tuple[float,
     return share, chance, dict(zip(names, good))
 
 
+@lru_cache(1 << 17)
+def shape(word: str, buckets: int) -> int:
+    """Bucket of a word's shape: its case and length, or the signs in it."""
+    core = word.strip(".,;:?()'\"-")
+    case = "upper" if len(core) > 1 and core.isupper() else "title" if core[:1].isupper() else "lower"
+    signs = str(min(len(core), 12)) if core.isalpha() else "".join(c for c in core if not c.isalpha())[:4]
+    return 2 + crc32((case + signs).encode()) % (buckets - 2)
+
+
 def features(text: str | None, buckets: int) -> np.ndarray:
-    """Hashed shares of word shapes and of phrases seen before in the text, with a constant."""
-    out = np.zeros(buckets, np.float32)
-    out[0] = 1
+    """A constant, the share of phrases seen before in the text, and hashed shares of word shapes."""
     words = text.split() if text else []
-    seen: set[tuple[str, ...]] = set()
-    for i, w in enumerate(words):
-        core = w.strip(".,;:?()'\"-")
-        shape = ("upper" if len(core) > 1 and core.isupper() else "title" if core[:1].isupper() else "lower") + (
-            str(min(len(core), 12)) if core.isalpha() else "".join(c for c in core if not c.isalpha())[:4])
-        out[1 + crc32(shape.encode()) % (buckets - 1)] += 1 / len(words)
-        phrase = tuple(words[i:i + 3])
-        if phrase in seen:
-            out[1 + crc32(b"again") % (buckets - 1)] += 1 / len(words)
-        seen.add(phrase)
+    phrases = list(zip(words, words[1:], words[2:]))
+    out = np.bincount([shape(w, buckets) for w in words] or [0], minlength=buckets).astype(np.float32) / max(1, len(words))
+    out[:2] = 1, (len(phrases) - len(set(phrases))) / max(1, len(words))
     return out
 
 

@@ -93,6 +93,6 @@ def json_object(fields: list[tuple[str, Column, Column | None]]) -> Column:
     frags = []
     for key, val, include in fields:
         one = F.to_json(F.struct(val.alias(key)), {"ignoreNullFields": "false"})
-        frag = F.regexp_extract(one, r"^\{(.*)\}$", 1)
+        frag = F.substring(one, F.lit(2), F.char_length(one) - 2)
         frags.append(frag if include is None else F.when(include, frag))
     return F.concat(F.lit("{"), F.concat_ws(",", *frags), F.lit("}"))

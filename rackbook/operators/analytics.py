@@ -43,7 +43,7 @@ def link_edges(tagged: DataFrame) -> DataFrame:
             .distinct())
 
 
-def link_reachability(tagged: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def link_reachability(tagged: DataFrame) -> DataFrame:
     """Every (source, reachable) pair of the link graph with its shortest hop count.
 
     A breadth-first expansion: each round joins the newest frontier with the edges on
@@ -60,7 +60,7 @@ def link_reachability(tagged: DataFrame, max_rounds: int = 10_000) -> DataFrame:
                             F.lit(1).alias("hops")).checkpoint()
     rounds = [frontier]
     hops = 1
-    while hops < max_rounds:
+    while True:
         hops += 1
         reached = rounds[0]
         for r in rounds[1:]:

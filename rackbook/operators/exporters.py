@@ -1,7 +1,7 @@
 """YAML entities -> sheet rows, per export profile.
 
-Entities are tagged with their kind and class label by a broadcast join against the
-namespace registry (a fixed table of about a hundred rows).  Attributes are parsed
+Entities are tagged with their kind and class label by constant maps made from the
+namespace registry (about a hundred spellings).  Attributes are parsed
 once into a variant and rendered as written: values are not cleaned on export.
 """
 
@@ -20,12 +20,11 @@ def with_variant(entities: DataFrame) -> DataFrame:
     return entities.withColumn("v", A.parse("attrs"))
 
 
-def _registry(spark: SparkSession, profile: str | None) -> DataFrame:
+def _registry(profile: str | None) -> dict[str, tuple[str, str]]:
+    """Kind and label of each namespace that the profile, or either dialect, knows."""
     if profile is None:
-        rows = R.any_dialect_namespace_rows()
-        return spark.createDataFrame(rows, "namespace string, kind string, label string")
-    rows = [(ns, k, lbl) for p, ns, k, lbl in R.namespace_rows() if p == profile]
-    return spark.createDataFrame(rows, "namespace string, kind string, label string")
+        return {ns: (kind, label) for ns, kind, label in R.any_dialect_namespace_rows()}
+    return {ns: (kind, label) for p, ns, kind, label in R.namespace_rows() if p == profile}
 
 
 def tag_kinds(entities: DataFrame, profile: str | None = None) -> DataFrame:
@@ -35,9 +34,11 @@ def tag_kinds(entities: DataFrame, profile: str | None = None) -> DataFrame:
     reverse family), which is what the single-sheet exporters read.  The reverse
     family (``seaf.ta.reverse.*``) is matched by prefix in ``v2_full`` and by default.
     """
-    reg = F.broadcast(_registry(entities.sparkSession, profile))
-    df = entities.filter(F.col("namespace").isNotNull())
-    tagged = df.join(reg, "namespace", "left")
+    # Constant maps rather than a join: filters on the kind then reach the scan.
+    known = _registry(profile)
+    tagged = entities.filter(F.col("namespace").isNotNull()).withColumns({
+        name: F.try_element_at(C.literal_map({ns: of[i] for ns, of in known.items()}), F.col("namespace"))
+        for i, name in enumerate(("kind", "label"))})
     if profile in (None, "v2_full"):
         rev = F.col("namespace").startswith(R.REVERSE_PREFIX)
         tagged = (tagged.withColumn("kind", F.when(rev, F.lit("reverse")).otherwise(F.col("kind")))

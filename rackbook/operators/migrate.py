@@ -17,6 +17,9 @@ from rackbook.functions import cleanse as C
 from rackbook.sources.tables import once
 
 
+DIRECTIONS = ("v1_to_v2", "v2_to_v1")
+
+
 @dataclass
 class Migration:
     documents: DataFrame  # catalog, file, namespace, entity_id, entity_ord, attrs
@@ -40,7 +43,7 @@ def migrate(entities: DataFrame, direction: str) -> Migration:
     with its ID, position and attributes unchanged; the rename needs no shuffle
     beyond the replay removal and the per-document parse check.
     """
-    ns_map, file_map, manifest = _rename_maps(direction)
+    ns_map, file_map, manifest_name = _rename_maps(direction)
     e = once(entities, "entity_row_id").withColumn("_name", F.substring_index("file", "/", -1))
     skip = F.col("_name").startswith("_")
     if direction == "v1_to_v2":
@@ -54,10 +57,14 @@ def migrate(entities: DataFrame, direction: str) -> Migration:
         "catalog", F.concat(folder, new_name).alias("file"),
         F.coalesce(F.try_element_at(C.literal_map(ns_map), F.col("namespace")), F.col("namespace")).alias("namespace"),
         "entity_id", "entity_ord", "attrs")
-    names = docs.select("catalog", F.substring_index("file", "/", -1).alias("name")).distinct()
-    man = (names.groupBy("catalog").agg(F.array_sort(F.collect_list("name")).alias("files"))
-           .select("catalog", F.lit(manifest).alias("file"), "files"))
-    return Migration(docs, man)
+    return Migration(docs, manifest(docs, direction).select("catalog", F.lit(manifest_name).alias("file"), "files"))
+
+
+def manifest(documents: DataFrame, direction: str) -> DataFrame:
+    """(catalog, files): each catalog's migrated documents by code point, the manifest itself left out."""
+    name = _rename_maps(direction)[2]
+    listed = documents.filter(F.substring_index("file", "/", -1) != name).select("catalog", "file").distinct()
+    return listed.groupBy("catalog").agg(F.array_sort(F.collect_list("file")).alias("files"))
 
 
 _BREAKS = re.compile(r"[\r\n]+")

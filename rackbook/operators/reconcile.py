@@ -55,7 +55,7 @@ def kind_from_namespace(ns: F.Column) -> F.Column:
         suffix_map[k.v2_suffix] = k.name
     suffix = F.regexp_replace(ns, r"^(seaf\.company\.ta\.|seaf\.ta\.)", "")
     is_prefixed = ns.startswith(R.V1_PREFIX) | ns.startswith(R.V2_PREFIX)
-    return (F.when(ns.startswith(R.REVERSE_PREFIX), F.lit("reverse"))
+    return (F.when(is_prefixed & suffix.startswith("reverse."), F.lit("reverse"))
             .when(is_prefixed, F.try_element_at(C.literal_map(suffix_map), suffix)))
 
 

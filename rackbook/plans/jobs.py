@@ -19,6 +19,7 @@ from rackbook.operators import importers as I
 from rackbook.operators import quality as Q
 from rackbook.operators import reconcile as REC
 from rackbook.operators.sheets import canonical_rows
+from rackbook.session import scratch_path
 
 
 @dataclass
@@ -319,7 +320,8 @@ def rendered_as_sheet_rows(rendered: DataFrame) -> DataFrame:
         F.col("entity_row_id").alias("row_id"), F.lit(0).cast("bigint").alias("file_id"), "catalog",
         F.concat(F.col("catalog"), F.lit("/roundtrip.xlsx")).alias("file"), F.lit(0).alias("file_ord"), "sheet",
         F.try_element_at(order, F.col("sheet")).alias("sheet_ord"),
-        F.col("entity_row_id").alias("row_ord"),
+        (F.col("ord.file_ord").cast("bigint") * (1 << 42) + F.col("ord.ns_ord").cast("bigint") * (1 << 32)
+         + F.col("ord.entity_ord")).alias("row_ord"),
         F.map_from_arrays(F.try_element_at(headers, F.col("sheet")), F.col("values")).alias("cells"))
 
 
@@ -345,8 +347,18 @@ def roundtrip_audit(entities: DataFrame, export_profile: str = "v2_full", import
     up as surplus of the first export.
     """
     from rackbook.sources.tables import once
-    first = X.sheet_rows(export_tagged(once(entities, "entity_row_id"), export_profile), export_profile)
-    reimported = import_entities(canonical_rows(rendered_as_sheet_rows(first)), import_dialect)
+    spark = entities.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # Each step reads the table of the one before instead of nesting its plan.
+        path = scratch_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    source = stored(once(entities, "entity_row_id"), "audit-source")
+    first = stored(X.sheet_rows(export_tagged(source, export_profile), export_profile), "audit-export")
+    rows = stored(canonical_rows(rendered_as_sheet_rows(first)), "audit-rows")
+    reimported = stored(import_entities(rows, import_dialect), "audit-import")
     second_in = imported_as_entities(reimported, import_dialect)
     second = X.sheet_rows(export_tagged(second_in, export_profile), export_profile)
     a = first.select("catalog", "sheet", "values", F.lit(1).alias("l"), F.lit(0).alias("r"))

@@ -7,6 +7,8 @@ names used by the command line and the benchmark.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +48,10 @@ def _tagged(spark, base) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _cells(spark, base, headers: tuple[str, ...] | None = None) -> DataFrame:
-    rows = T.sheet_rows(spark, base).select("row_id", F.explode("cells").alias("header", "raw"))
-    return rows if headers is None else rows.filter(F.col("header").isin(*headers))
+    rows = T.read_table(spark, base, "sheet_rows").select("row_id", "cells")
+    if headers is not None:  # drop other cells before replays are removed, which shuffles
+        rows = rows.withColumn("cells", F.map_filter("cells", lambda header, _: header.isin(*headers))).filter(F.size("cells") > 0)
+    return T.once(rows, "row_id").select("row_id", F.explode("cells").alias("header", "raw"))
 
 
 def clean_text(spark: SparkSession, base: str) -> DataFrame:
@@ -250,7 +254,7 @@ def partition_networks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def location_token(spark: SparkSession, base: str) -> DataFrame:
-    tokens = I.location_tokens(I.import_networks(_canon(spark, base), ("v2",)))
+    tokens = I.location_tokens(I.import_networks(_canon(spark, base)))
     return tokens.select("catalog", "network_id", "location", "token").dropDuplicates(
         ["catalog", "network_id", "location"])
 
@@ -445,6 +449,18 @@ def migrate_v2_to_v1(spark: SparkSession, base: str) -> DataFrame:
     return M.migrate(_ents(spark, base), "v2_to_v1").documents
 
 
+def migration_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that each migration writes, per catalog; the manifests are published with the documents."""
+    out = scratch_path(spark, "migration")
+    for direction in M.DIRECTIONS:
+        done = M.migrate(_ents(spark, base), direction)
+        done.documents.write.parquet(f"{out}/{direction}/documents")
+        M.manifest(spark.read.parquet(f"{out}/{direction}/documents"), direction).write.json(f"{out}/{direction}/manifest")
+    return reduce(DataFrame.unionByName, [
+        spark.read.schema("catalog string, files array<string>").json(f"{out}/{d}/manifest")
+        .select("catalog", F.lit(d).alias("direction"), "files") for d in M.DIRECTIONS])
+
+
 def diff_catalogs(spark: SparkSession, base: str, left: str | None = None, right: str | None = None) -> DataFrame:
     ents = _ents(spark, base)
     left, right = _pair(ents, left, right)

@@ -22,10 +22,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def once(df: DataFrame, key: str) -> DataFrame:
     """Collapse replayed copies: rows equal in ``key`` are identical copies.
 
-    Planned as a hash aggregate with a map-side partial step, so replays inside one
-    input split collapse before the shuffle on ``key``.
+    Copies also agree in their sheet and namespace.  Grouping by these too changes no
+    result, but lets filters on them reach the scan, so that a job on one sheet or kind
+    shuffles only its own rows.
     """
-    return df.dropDuplicates([key])
+    return df.dropDuplicates([key, *(c for c in ("sheet", "namespace") if c in df.columns)])
 
 
 def sheet_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -57,7 +58,7 @@ def ingest_rejects(files: DataFrame, entities: DataFrame) -> DataFrame:
 
     Unreadable workbooks carry their recorded error.  A document is unparseable when
     one of its rows has no namespace or attributes that are not valid JSON; a document
-    whose top-level value is a list (other than a manifest) is not a mapping.
+    whose only top-level value is a list (other than a manifest) is not a mapping.
     """
     workbooks = (files.filter(~F.col("readable"))
                  .select("catalog", F.col("path").alias("file"), F.lit("workbook").alias("source"),
@@ -65,12 +66,13 @@ def ingest_rejects(files: DataFrame, entities: DataFrame) -> DataFrame:
     v = A.parse("attrs")
     is_list = F.schema_of_variant(v).startswith("ARRAY")
     flagged = (entities.select(
-        "catalog", "file",
+        "catalog", "file", "namespace",
         (F.col("namespace").isNull() | F.col("attrs").isNull() | v.isNull()).alias("bad"),
         (F.col("namespace").isNotNull() & (F.col("namespace") != "imports") & F.col("entity_id").isNull()
          & F.coalesce(is_list, F.lit(False))).alias("list_doc"))
         .groupBy("catalog", "file")
-        .agg(F.bool_or("bad").alias("bad"), F.bool_or("list_doc").alias("list_doc"))
+        .agg(F.bool_or("bad").alias("bad"),
+             (F.bool_and("list_doc") & (F.min("namespace") == F.max("namespace"))).alias("list_doc"))
         .filter(F.col("bad") | F.col("list_doc")))
     documents = flagged.select("catalog", "file", F.lit("document").alias("source"),
                                F.when(F.col("bad"), F.lit("unparseable")).otherwise(F.lit("not a mapping"))

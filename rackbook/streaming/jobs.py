@@ -40,11 +40,13 @@ def _batches(spark: SparkSession, root: str, before: int) -> list[int]:
     return sorted(ids)
 
 
-def row_stream(spark: SparkSession, base: str, max_files: int = 1) -> DataFrame:
-    """``sheet_rows`` files of the staging folder as a stream."""
-    schema = spark.read.parquet(f"{base.rstrip('/')}/sheet_rows.parquet").schema
+def row_stream(spark: SparkSession, base: str, max_files: int = 64) -> DataFrame:
+    """The staged ``sheet_rows``, one file or a folder of part files, as a stream."""
+    table = f"{base.rstrip('/')}/sheet_rows.parquet"
+    schema = spark.read.parquet(table).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", "sheet_rows*.parquet").parquet(base))
+            # A pattern, as a stream takes a plain path for a folder.
+            .parquet(f"{base.rstrip('/')}/sheet_rows*.parquet"))
 
 
 def _run(stream: DataFrame, state: str, handler) -> None:

@@ -31,7 +31,9 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of 400 bytes that occur again; characters cut in half go too."""
     left = repeats.remove_repeats(docs, width=400)
-    text = F.when(F.size("spans") > 0, F.replace(F.try_validate_utf8(F.decode("kept", "UTF-8")), F.lit("�"), F.lit("")))
+    kept = F.col("kept").cast("string")
+    whole = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
+    text = F.when(F.size("spans") > 0, whole)
     return left.withColumn("text", F.coalesce(text, "text")).withColumn("n_chars", F.char_length("text").cast(
         docs.schema["n_chars"].dataType)).select(docs.columns)
 

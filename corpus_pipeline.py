@@ -47,7 +47,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def in_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their piece ids and whether these decode to the text."""
     vocabulary = pieces.load()
-    coded = pieces.decode(pieces.encode(docs, vocabulary), vocabulary)
+    # Stored between the steps, so that their Python workers do not run at the same time.
+    coded = pieces.decode(staged(pieces.encode(docs, vocabulary), "encoded"), vocabulary)
     return coded.withColumn("round_trip", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackbook.llm import decontaminate, language, neighbours, pages, pieces, quality, repeats, simhash, toxicity
-from rackbook.llm.common import broadcast_if_small, held_out, read
+from rackbook.llm.common import broadcast_if_small, held_out, read, staged
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,10 +37,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives back the text."""
     vocabulary = pieces.load()
-    coded = pieces.encode(read(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    docs = read(spark, folder, "documents").select("doc_id", "text", F.sha2("text", 256).alias("digest"))
+    # Stored between the steps, so that their Python workers do not run at the same time.
+    coded = staged(pieces.encode(docs, vocabulary).drop("text"), "piece-ids")
     return pieces.decode(coded, vocabulary).select(
         "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+        F.sha2("decoded", 256).eqNullSafe(F.col("digest")).alias("round_trip"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,6 +122,14 @@ def test_toxic_words_are_learned_in_new_forms(spark):
     assert toxicity.fit(df.limit(0)) == {}
 
 
+def test_rare_toxic_words_are_learned_in_a_large_corpus(spark):
+    # Made-up slurs; the second is in 6 of 8,000 toxic documents.
+    rows = [(i, f"some words here {'zorkx' if i % 2 else 'again'} {'quvvy' if i % 2 and i < 12 else 'there'}", i % 2) for i in range(16_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tests = spark.createDataFrame([(1, "quvvy there"), (2, "some words there")], "doc_id long, text string")
+    assert {r.doc_id: r.predicted for r in toxicity.score(tests, toxicity.fit(df)).collect()} == {1: 1, 2: 0}
+
+
 def test_pieces_have_the_best_score_and_decode_to_the_text(spark):
     vocabulary = pieces.load()
     encoder, known = pieces.Encoder(vocabulary), {s: i for i, s in enumerate(vocabulary.spelled) if len(s) > 0 and i > 258}

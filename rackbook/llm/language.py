@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 #: Runs of letters in any script.
 LETTERS = re.compile(r"[^\W\d_]+")
 LEVEL = 6
+#: Bytes compressed at once.  A dictionary helps each block anew, so the lead grows with the text.
+BLOCK = 8 << 10
 
 
 def letters_only(text: str) -> bytes:
@@ -54,8 +56,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], key: str = "doc_id
              extra: tuple[str, ...] = (), min_margin: float = 0.01) -> DataFrame:
     """(key, *extra, lang_pred, score, rejected) for every row of ``docs``.
 
-    ``lang_pred`` is the language whose dictionary gives the smallest output over the
-    whole text; on equal sizes the more frequent language.  ``score`` (0 to 1) weighs the
+    ``lang_pred`` is the language whose dictionary gives the smallest output over all
+    blocks of the text; on equal sizes the more frequent language.  ``score`` (0 to 1) weighs the
     best size against the others.  ``rejected`` marks texts whose lead over the second
     language is nothing or under ``min_margin`` of their smallest size.  A text that is null or has no
     letters gets ``und``, score 0 and is rejected; so does every text when nothing was learned.
@@ -74,7 +76,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], key: str = "doc_id
             plain = letters_only(t) if t else b""
             if not plain or not names:
                 return "und", 0.0, True
-            sizes = [len(coders[n].compress(plain)) for n in names]
+            blocks = [plain[i:i + BLOCK] for i in range(0, len(plain), BLOCK)]
+            sizes = [sum(len(coders[n].compress(b)) for b in blocks) for n in names]
             best = min(range(len(names)), key=sizes.__getitem__)
             lead = min((s for i, s in enumerate(sizes) if i != best), default=sizes[best] + len(plain)) - sizes[best]
             score = 1 / sum(math.exp((sizes[best] - s) / 2) for s in sizes)

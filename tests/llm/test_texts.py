@@ -42,6 +42,14 @@ def test_language_is_learned_and_unclear_texts_are_rejected(spark):
     assert {r.lang_pred for r in language.identify(df, language.fit(df.limit(0))).collect()} == {"und"}
 
 
+def test_language_of_very_long_texts_is_clear(spark):
+    rng = random.Random(4)
+    speak = {k: ["".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(2000)] for k, letters in (("aa", "abcdefgh"), ("bb", "efghijkl"))}
+    df = spark.createDataFrame([(i, " ".join(rng.choices(speak[k], k=150)), k) for i in range(60) for k in speak], "doc_id long, text string, lang string")
+    long = spark.createDataFrame([(i, " ".join(rng.choices(speak[k], k=600_000)), k) for i, k in enumerate(speak)], df.schema)
+    assert all(r.lang_pred == r.lang and not r.rejected for r in language.identify(long, language.fit(df), extra=("lang",)).collect())
+
+
 def test_fingerprints_group_as_in_brute_force(spark):
     rng = random.Random(5)
     docs = []

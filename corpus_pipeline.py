@@ -22,10 +22,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-copies; repeated rows count as copies."""
-    groups = simhash.near_copies(docs, shingle_words=3, max_bits=2)
-    kept = staged(groups.filter("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    return docs.join(broadcast_if_small(kept), "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near-copies, that with the smallest doc_id; repeated rows count as copies.
+
+    Rows are told apart by doc_id and text, so different texts with one doc_id, or none, all count.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_copies(keyed, key="row_key", shingle_words=3, max_bits=2).select("row_key", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = staged(groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("first"))
+                  .select("first.row_key"), "kept-documents")
+    return keyed.join(broadcast_if_small(kept), "row_key").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

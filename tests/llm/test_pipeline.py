@@ -17,6 +17,14 @@ def test_characters_cut_by_a_removed_passage_go(spark):
     assert left == {1: (" one", 4), 2: (" two", 4), 3: ("� alone", 7), 4: (None, None)}
 
 
+def test_each_group_of_near_copies_keeps_a_document(spark):
+    # Made-up noise; doc_id 3 stands for two texts and two rows have none.
+    text = [" ".join(random.Random(i).choices("abcdefghijklmnop", k=200)) for i in range(5)]
+    rows = [(1, text[0]), (2, text[0]), (2, text[0]), (3, text[1]), (3, text[2]), (None, text[3]), (None, text[4]), (4, text[4])]
+    left = corpus_pipeline.one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {tuple(r) for r in left} == {(1, text[0]), (3, text[1]), (3, text[2]), (None, text[3]), (4, text[4])} and len(left) == 5
+
+
 def test_all_stages_run_over_odd_tables(spark, odd):
     docs = read(spark, odd, "documents")
     out = corpus_pipeline.run(spark, odd)

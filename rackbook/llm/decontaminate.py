@@ -55,7 +55,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
     ``covered`` is the share of the item's template windows found anywhere in the
     document.  ``consistent`` is the share of the item's slot values that one occurrence
-    always fills with the same value; 1 if it has no slots.  Clean documents give no row,
+    always fills with the same value; 1 if it has no slots.  It is that of the best
+    occurrence with ``min_covered`` of the windows; for an item in pieces, each window
+    counts with the longest piece that holds it.  Clean documents give no row,
     nor do rows with a null key or text.  Repeated rows of a document or item count once.
     """
     items = windows(benchmark.filter(F.col(item).isNotNull()), item, item_text, window_words).distinct()
@@ -64,15 +66,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     found = windows(docs.filter(F.col(key).isNotNull()), key, text, window_words)
     hits = staged(found.join(broadcast_if_small(items), "hash").select(
         "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "slot", "item_slot", "end", "item_end"), "window-hits")
-    sizes = items.groupBy("item").agg(F.countDistinct("item_at").alias("n"))
-    covered = (hits.select("key", "item", "item_at").distinct().groupBy("key", "item").agg(F.count("*").alias("hit"))
-               .join(broadcast_if_small(staged(sizes, "benchmark-sizes")), "item")
-               .select("key", "item", (F.col("hit") / F.col("n")).alias("covered")).filter(F.col("covered") >= min_covered))
-    filled = hits.select("key", "item", "shift", F.inline(F.array(
-        F.struct("item_slot", "slot"), F.struct(F.col("item_end").alias("item_slot"), F.col("end").alias("slot")))))
-    slots = (filled.filter("item_slot IS NOT NULL").groupBy("key", "item", "shift", "item_slot")
-             .agg((F.min("slot") == F.max("slot")).cast("double").alias("same"))
-             .groupBy("key", "item").agg(F.avg("same").alias("consistent")))
-    return (covered.join(slots, ["key", "item"], "left").select(
-        F.col("key").alias(key), F.col("item").alias(item), "covered",
-        F.coalesce("consistent", F.lit(1.0)).alias("consistent")).filter(F.col("consistent") >= min_consistent))
+    sizes = broadcast_if_small(staged(items.groupBy("item").agg(F.countDistinct("item_at").alias("n")), "benchmark-sizes"))
+    pair = F.array(F.struct("item_slot", "slot"), F.struct(F.col("item_end").alias("item_slot"), F.col("end").alias("slot")))
+    occurrences = hits.groupBy("key", "item", "shift").agg(
+        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pair))).alias("filled"))
+    # A slot filled with two values is in two pairs.
+    names = F.transform(F.filter("filled", lambda x: x["item_slot"].isNotNull()), lambda x: x["item_slot"])
+    slots = F.array_distinct("names")
+    same = F.filter(slots, lambda slot: F.size(F.filter("names", lambda name: name == slot)) == 1)
+    rated = occurrences.withColumn("names", names).join(sizes, "item").select(
+        "key", "item", "n", "places", F.size("places").alias("held"),
+        F.when(F.size(slots) > 0, F.size(same) / F.size(slots)).otherwise(1.0).alias("same"))
+    whole = F.when(F.col("held") >= min_covered * F.col("n"), F.col("same"))
+    windows_held = (rated.withColumn("whole", whole).withColumn("item_at", F.explode("places"))
+                    .groupBy("key", "item", "n", "item_at").agg(F.max(F.struct("held", "same")).alias("best"), F.max("whole").alias("whole")))
+    return (windows_held.groupBy("key", "item", "n").agg(
+        (F.count("*") / F.col("n")).alias("covered"), F.greatest(F.avg("best.same"), F.max("whole")).alias("consistent"))
+        .filter((F.col("covered") >= min_covered) & (F.col("consistent") >= min_consistent))
+        .select(F.col("key").alias(key), F.col("item").alias(item), "covered", "consistent"))

@@ -118,6 +118,14 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 10), (2, 10), (7, 12)]
 
 
+def test_benchmark_sums_are_found_beside_number_tables(spark):
+    item = "Add the sides of the shape: 12 + 12 + 12 + 12 + 12 = 60 and name it."
+    table = " ".join(str(n) for n in range(100, 160))
+    docs = [(1, f"{table}. {item} {table}", ""), (2, table, ""), (3, item.replace("shape: 12 + 12", "shape: 7 + 8"), "")]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(10, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.covered, r.consistent) for r in found.collect()] == [(1, 1.0, 1.0)]
+
+
 def test_toxic_words_are_learned_in_new_forms(spark):
     rng = random.Random(9)
     plain = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]

@@ -22,26 +22,31 @@ from rackbook.llm.common import broadcast_if_small, staged
 #: Elements whose content is never article text.
 FURNITURE = {"head", "title", "script", "style", "noscript", "template", "nav", "menu", "footer", "aside", "form",
              "button", "select", "textarea", "iframe", "svg", "dialog", "object", "canvas"}
-#: Words in a class, id or role that mark furniture.
-MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscri\w*|"
-                    r"sidebar|comments?|replies|disqus|breadcrumbs?|menu|navbar|nav|navigation|share|social|related|"
-                    r"footer|popup|modal|login|search|complementary|contentinfo)(?=$|[\s_-])", re.I)
+#: Names in a class, id or role that mark furniture: whole names made of such words only.
+MARK = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscri\w*|"
+        r"sidebar|comments?|replies|disqus|breadcrumbs?|menu|navbar|nav|navigation|share|social|related|"
+        r"footer|popup|modal|login|search|complementary|contentinfo)")
+MARKED = re.compile(rf"(?<!\S){MARK}(?:[_-]+{MARK})*(?!\S)", re.I)
 #: Elements within a line of text; all others start a new block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-EMPTY = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param", "source", "track"}
+EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that end when another of the group starts beside them.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
 
 
 class Blocks(HTMLParser):
-    """Splits a page into blocks of text: (path of open elements, is furniture, part of the page, text)."""
+    """Splits a page into blocks of text: (path of open elements, is furniture, part of the page, text).
+
+    The part is "marked article" or "marked main" if only a class, id or role says that the
+    element, or one around it, is furniture.
+    """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, str]] = [("", "", False, "body")]
-        self.found: list[tuple[str, bool, str, str]] = []
+        self.open: list[tuple[str, str, int, str]] = [("", "", 0, "body")]
+        self.found: list[tuple[str, int, str, str]] = []
         self.paths: list[str] = []
         self.words: list[str] = []
         self.feed(html)
@@ -56,12 +61,13 @@ class Blocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        hidden = bool(MARKED.search(marks)) or any(k == "hidden" for k, _ in attrs)
-        if tag in INLINE and not hidden:
+        # 1: only by its names; 2: for certain
+        hidden = 2 if any(k == "hidden" for k, _ in attrs) else int(tag not in ("html", "body") and bool(MARKED.search(marks)))
+        if tag in INLINE and (tag in EMPTY or not hidden):
             self.words.append(" " if tag == "br" else "")
             return
         self.end_block()
-        if tag in EMPTY or tag == "br":
+        if tag in EMPTY:
             return
         if self.open[-1][0] == "p" and tag not in INLINE:
             self.open.pop()
@@ -69,8 +75,11 @@ class Blocks(HTMLParser):
             self.open.pop()
         _, path, furniture, part = self.open[-1]
         path += f"/{tag}" + (f".{marks}" if marks else "")
-        part = "article" if tag == "article" or part == "article" else "main" if tag == "main" or part == "main" else part
-        furniture |= tag in FURNITURE or hidden or (tag == "header" and part == "body")
+        furniture = max(furniture, hidden, 2 * (tag in FURNITURE or (tag == "header" and part == "body")))
+        if tag in ("article", "main"):
+            marked = "marked " if furniture == 1 or part.startswith("marked") else ""
+            part = marked + ("article" if tag == "article" or part.endswith("article") else "main")
+            furniture &= 2
         self.open.append((tag, path, furniture, part))
         self.paths.append(path)
 
@@ -120,7 +129,7 @@ def main_text(html: str, template: set[str]) -> str:
     """Article text of a page, one line per block; empty if nothing is left."""
     kept = [(part, t) for path, gone, part, t in Blocks(html).found
             if not gone and (part != "body" or not template or _text_token(path, t) not in template)]
-    part = next((p for p in ("article", "main") if any(k == p for k, _ in kept)), None)
+    part = next((p for p in ("article", "main", "marked article", "marked main") if any(k == p for k, _ in kept)), None)
     return "\n".join(t for p, t in kept if part in (None, p))
 
 

@@ -39,3 +39,13 @@ def test_main_text_leaves_furniture_out(spark):
     assert [got[i].text for i in (2, 3, 4)] == ["", "", "just text"]
     assert all(got[10 + i].text == f"Story {i}" for i in range(8))
     assert all(r.n_chars == len(r.text) for r in got.values())
+
+
+def test_names_of_elements_around_the_article_do_not_hide_it():
+    story = "<article><p>One <img class='social-icon'>two</p><p>Three<wbr class=ad> four</p><div class='ad'>Buy</div></article>"
+    comments = "<section class=comments><article class=comment><p>First!</p></article></section>"
+    for around in ("<body class='has-sidebar'>{}", "<body class=sidebar>{}", "<div class='comments-open'>{}</div>", "<div class=social>{}</div>"):
+        assert pages.main_text(around.format(story), set()) == "One two\nThree four"
+        assert pages.main_text(around.format(story) + comments, set()).startswith("One two\nThree four")
+    assert pages.main_text(f"<main><p>Story</p>{comments}</main>", set()) == "Story"
+    assert pages.main_text("<div class='has-sidebar'><p>Plain <img class=share> story</p></div>", set()) == "Plain story"

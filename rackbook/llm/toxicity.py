@@ -1,4 +1,4 @@
-"""Toxicity scores from two class-conditional Kneser-Ney models of words.
+"""Toxicity scores from words that toxic texts use far more often than ordinary ones.
 
 Each class, toxic and ordinary, has a model that spells words letter by letter from their
 start, with absolute discounting.  What a class has rarely seen is smoothed by backoff

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from rackbook.llm import decontaminate, language, neighbours, pages, pieces, quality, repeats, simhash, toxicity
+from rackbook.llm import bpe, decontaminate, divergence, language, neighbours, pages, pieces, quality, repeats, search, simhash, toxicity
 from rackbook.llm.common import broadcast_if_small, held_out, read, staged
 
 
@@ -69,3 +74,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(docs, width=400).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
         (F.size(bounds) / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words, and the words that mark each source."""
+    return divergence.source_divergence(read(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and what they decode to, as digests."""
+    def digest(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: sha256(np.asarray(x, "<u4").tobytes()).hexdigest())
+
+    vocabulary = bpe.load()
+    docs = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    coded = bpe.decode(bpe.encode(docs, vocabulary).drop("text"), vocabulary)
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.pandas_udf(digest, StringType())("token_ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from rackbook.llm.common import in_slices
 
 #: Bytes of text cut into words at once, and bytes of text whose words are merged at once.
-CUT, MERGED = 1 << 20, 32 << 20
+CUT, MERGED = 1 << 20, 6 << 20
 #: Kinds of characters; EDGE stands for the end of a text.
 WHITE, LETTER, DIGIT, SIGN, EDGE = range(5)
 

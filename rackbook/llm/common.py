@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rackbook.session import scratch_path
 
-#: A table is broadcast only when it was counted and has no more rows than this.
-BROADCAST_ROWS = 200_000
+#: A table is broadcast only when it was measured and its rows, written out as text, take no more bytes than this.
+BROADCAST_BYTES = 16 << 20
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,9 +30,10 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a staged table for broadcast if a count proves it small; else leave the join to shuffle."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a staged table for broadcast if a measurement proves it small; else leave the join to adaptive execution."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
 
 
 def held_out(key: str) -> Column:

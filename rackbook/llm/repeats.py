@@ -4,7 +4,7 @@ Sorting every suffix isn't needed: each window of ``width`` bytes picks one anch
 content, so equal windows have equal anchors, and only suffixes at anchors are sorted.
 Tasks write them as sorted, front-coded runs; loser trees merge the runs and use the known
 common prefixes instead of comparing them again.  Windows around repeated anchors are then
-compared exactly.
+compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from rackbook.llm.common import broadcast_if_small, staged
 
 #: Bytes of a text handled at once, suffixes per run, windows compared at once.
 BLOCK, RUN, WINDOWS = 1 << 21, 200_000, 1 << 20
+#: Bytes of text whose suffixes are merged in one part.
+PART_BYTES = 32 << 20
 #: A class of more contexts than this is compared window by window across tasks.
 FULL_CLASS = 5_000
 A, B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
@@ -132,8 +134,9 @@ def _key(suffix: bytes) -> int:
 
 def repeated_anchors(texts: DataFrame, width: int, core: int) -> DataFrame:
     """(anchor): keys of the anchor suffixes that occur more than once in ``texts`` (row, text)."""
-    # Equal suffixes fall into the same part, each part is merged on its own.
-    parts = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Equal suffixes fall into the same part, each part is merged on its own; more text makes more parts, not larger ones.
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
@@ -267,20 +270,25 @@ def remove_repeats(docs: DataFrame, text: str = "text", width: int = 400, core:
     found = (around.select("row", "first", "context").join(broadcast_if_small(ranges), "context")
              .groupBy("row").agg(F.collect_set(F.struct("first", "ranges")).alias("found")))
 
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            spans = [[x for span in _covered([[m["first"] + s, m["first"] + e] for m in marks for s, e in zip(
+                m["ranges"][::2], m["ranges"][1::2])], width) for x in span] for marks in b.column("found").to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column("row"), pa.array(spans, pa.list_(pa.int32()))], ["row_", "gone_"])
+
+    gone = staged(found.mapInArrow(cover, "row_ long, gone_ array<int>"), "repeated-spans")
     names = docs.columns
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             spans, kept = [], []
-            for t, marks in zip(b.column("bytes_").to_pylist(), b.column("found").to_pylist()):
-                gone = _covered([[m["first"] + s, m["first"] + e] for m in marks or ()
-                                 for s, e in zip(m["ranges"][::2], m["ranges"][1::2])], width)
-                edges = [0, *(x for span in gone for x in span), len(t)]
+            for t, cut_out in zip(b.column("bytes_").to_pylist(), b.column("gone_").to_pylist()):
+                edges = [0, *(cut_out or ()), len(t)]
                 spans.append(edges[1:-1])
                 kept.append(b"".join([t[s:e] for s, e in zip(edges[::2], edges[1::2])]))
             columns = [b.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, pa.list_(pa.int32())), pa.array(kept, pa.binary())],
                                              [*names, "spans", "kept"])
 
-    return rows.join(broadcast_if_small(staged(found, "repeated-spans")).withColumnRenamed("row", "row_"), "row_", "left").mapInArrow(
+    return rows.join(broadcast_if_small(gone), "row_", "left").mapInArrow(
         remove, StructType([*docs.schema, StructField("spans", ArrayType(IntegerType())), StructField("kept", BinaryType())]))

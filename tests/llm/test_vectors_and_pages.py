@@ -49,3 +49,10 @@ def test_names_of_elements_around_the_article_do_not_hide_it():
         assert pages.main_text(around.format(story) + comments, set()).startswith("One two\nThree four")
     assert pages.main_text(f"<main><p>Story</p>{comments}</main>", set()) == "Story"
     assert pages.main_text("<div class='has-sidebar'><p>Plain <img class=share> story</p></div>", set()) == "Plain story"
+
+
+def test_few_very_large_rows_are_not_broadcast(spark):
+    from rackbook.llm.common import broadcast_if_small
+    rows = spark.range(3).selectExpr("id", "repeat('x', 1000) AS text")
+    marked = [broadcast_if_small(rows, limit=n)._jdf.queryExecution().analyzed().toString().startswith("ResolvedHint") for n in (4000, 2000)]
+    assert marked == [True, False]

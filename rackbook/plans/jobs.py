@@ -7,8 +7,10 @@ results as files is left to :mod:`rackbook.sources.sinks`.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ from rackbook.operators import quality as Q
 from rackbook.operators import reconcile as REC
 from rackbook.operators.sheets import canonical_rows
 from rackbook.session import scratch_path
+from rackbook.sources import sinks
+from rackbook.sources.storage import filesystem
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and read it back, so that later steps read its table instead of nesting its plan."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 @dataclass
@@ -150,28 +161,28 @@ def import_manifest(entities: DataFrame, dialect: str) -> DataFrame:
 
 
 def import_catalog(rows: DataFrame, headers: DataFrame, files: DataFrame, requests: DataFrame,
-                   entities_tbl: DataFrame | None, dialect: str, picked: bool = False) -> ImportResult:
+                   entities_tbl: DataFrame | None, dialect: str, written: DataFrame | None = None) -> ImportResult:
     """Workbooks -> one dialect's entity documents, findings and count reconciliation.
 
-    With ``picked`` the rows are already the canonical rows of the admitted workbooks
-    (as staged by :func:`run_import`).
+    With ``written`` the rows are already the canonical rows of the admitted workbooks and
+    their entities are stored in that table (as :func:`run_import` does).
     """
-    if picked:
+    if written is not None:
         runs = Q.effective_runs(requests).filter((F.col("action") == "import") & (F.col("profile") == dialect))
         admission = Q.admit_workbooks(runs, files, Q.validate_structure(headers, files)
                                       .filter(F.col("dialect") == dialect))
     else:
         rows, admission, runs = admitted_rows(rows, headers, files, requests, dialect)
     picked_rows = rows
-    ents = import_entities(picked_rows, dialect)
+    ents = import_entities(picked_rows, dialect) if written is None else written
     dup = Q.duplicate_ids(Q.registrations(picked_rows, (dialect,)))
     warn = Q.dangling_network_refs(picked_rows, (dialect,))
     findings = Q.findings_report(dup, warn)
     source = REC.count_source_rows(picked_rows, (dialect,)).drop("dialect")
     dest = ents.groupBy("catalog", "kind").agg(F.count(F.lit(1)).alias("n"))
     recon = REC.reconcile_counts(source, dest)
-    written = ents.select("catalog").distinct().withColumn("_w", F.lit(True))
-    status = (runs.select("catalog").distinct().join(written, "catalog", "left")
+    filled = ents.select("catalog").distinct().withColumn("_w", F.lit(True))
+    status = (runs.select("catalog").distinct().join(filled, "catalog", "left")
               .select("catalog", F.coalesce("_w", F.lit(False)).alias("ok"),
                       F.when(F.col("_w").isNull(), F.lit("no admitted file or no entity")).alias("reason")))
     from rackbook.sources.tables import ingest_rejects
@@ -189,40 +200,84 @@ def stage_rows(rows: DataFrame, work: str) -> DataFrame:
     also cuts the lineage, so a lost executor recomputes from this table.
     """
     rows.write.mode("overwrite").partitionBy("sheet").parquet(f"{work}/rows")
-    return rows.sparkSession.read.parquet(f"{work}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{work}/rows")
+
+
+def import_runs(requests: DataFrame, dialect: str) -> DataFrame:
+    """(catalog, run_id): the import each catalog asks for.
+
+    A restart repeats a request, so it has the run ID of the request it repeats; a new
+    request has a new one.
+    """
+    wanted = (F.col("action") == "import") & (F.col("profile") == dialect)
+    asked = (requests.filter(wanted).groupBy("catalog")
+             .agg(F.max(F.when(F.col("attempt") == 1, F.col("requested_at"))).alias("asked_at")))
+    content = F.to_json(F.struct("catalog", "profile", "force", "accept_warnings", "targets", "asked_at"))
+    return (Q.effective_runs(requests).filter(wanted).join(asked, "catalog")
+            .select("catalog", F.substring(F.sha2(content, 256), 1, 16).alias("run_id")))
+
+
+class Journal:
+    """Tables of an output folder that grow with each attempt, and the catalogs that each attempt finished.
+
+    An attempt writes its tables first and its finished catalogs last.  What a stopped
+    attempt has written is therefore never read, and a restart only does what is left.
+    """
+
+    def __init__(self, spark, root: str) -> None:
+        self.spark, self.root, self.attempt = spark, root, f"a{uuid.uuid4().hex[:12]}"
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{name}/attempt={self.attempt}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def finished(self) -> DataFrame:
+        """(catalog, run_id, attempt) of all finished imports."""
+        fs, path = filesystem(f"{self.root}/finished")
+        if fs.get_file_info(path).type == FileType.NotFound:
+            return self.spark.createDataFrame([], "catalog string, run_id string, attempt string")
+        return self.spark.read.parquet(f"{self.root}/finished")
+
+    def read(self, name: str, runs: DataFrame) -> DataFrame:
+        """Rows of table ``name`` that the finished attempts at ``runs`` have written."""
+        of_runs = self.finished().join(runs, ["catalog", "run_id"], "left_semi")
+        return self.spark.read.parquet(f"{self.root}/{name}").join(of_runs, ["catalog", "attempt"], "left_semi").drop("attempt")
 
 
 def run_import(rows: DataFrame, headers: DataFrame, files: DataFrame, requests: DataFrame,
-               entities_tbl: DataFrame | None, dialect: str, out_root: str, work: str,
-               run_id: str | None = None) -> ImportResult:
+               entities_tbl: DataFrame | None, dialect: str, out_root: str, work: str) -> ImportResult:
     """Run one dialect's import end to end and publish its outputs.
 
     Admitted rows are staged once (:func:`stage_rows`); the entities are written as a
-    table and the documents, manifests, findings, reconciliation, admission decisions
-    and rejects are published under ``out_root``.  Each catalog's ``CURRENT`` marker
-    moves to the new run only after all its documents are written, so a catalog whose
-    run fails, or that has no admitted file, keeps its previous output.  The returned
-    result reads the written tables.
+    table and the documents, manifests, findings, reconciliation and admission decisions
+    are published under ``out_root``.  Each catalog's ``CURRENT`` marker moves to the new
+    run only after all its documents are written, so a catalog whose run fails, or that has
+    no admitted file, keeps its previous output.
+
+    A stopped import can be started again with the same ``out_root``: catalogs whose
+    request is finished are left alone, the others write the same documents again.  The
+    returned result reads the written tables and covers both.
     """
-    from rackbook.sources import sinks
-    import uuid
-    spark = rows.sparkSession
-    run_id = run_id or uuid.uuid4().hex[:12]
-    picked, admission, runs = admitted_rows(rows, headers, files, requests, dialect)
+    journal = Journal(rows.sparkSession, f"{out_root.rstrip('/')}/_tables/{dialect}")
+    runs = stored(import_runs(requests, dialect), "import-runs")
+    pending = runs.join(journal.finished(), ["catalog", "run_id"], "left_anti")
+    requests = requests.join(pending, "catalog", "left_semi")
+    picked, admission, _ = admitted_rows(rows, headers, files, requests, dialect)
     staged = stage_rows(picked, work)
-    res = import_catalog(staged, headers, files, requests, entities_tbl, dialect, picked=True)
-    res.entities.write.mode("overwrite").parquet(f"{work}/entities")
-    ents = spark.read.parquet(f"{work}/entities")
-    manifest = import_manifest(ents, dialect)
-    documents = sinks.write_catalog(ents, out_root, dialect, manifest, run_id)
-    reports = f"{out_root.rstrip('/')}/_reports/{run_id}"
-    outputs = {"findings": res.findings, "reconciliation": res.reconciliation, "admission": admission,
-               "rejects": res.rejects, "status": res.status}
+    ents = journal.write("entities", import_entities(staged, dialect).join(runs, "catalog"))
+    manifest = import_manifest(ents, dialect).join(runs, "catalog")
+    documents = sinks.write_catalog(ents, out_root, dialect, manifest, F.col("run_id"))
+    res = import_catalog(staged, headers, files, requests, entities_tbl, dialect, written=ents)
+    outputs = {"findings": res.findings, "reconciliation": res.reconciliation, "status": res.status, "documents": documents,
+               "admission": admission}
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{reports}/{name}")
-    back = {name: spark.read.parquet(f"{reports}/{name}") for name in outputs}
-    return ImportResult(ents, manifest, back["findings"], back["reconciliation"], back["admission"],
-                        back["rejects"], back["status"], documents)
+        journal.write(name, df)
+    rejects = journal.write("rejects", res.rejects)
+    journal.write("finished", stored(pending, "finished-imports"))
+    back = {name: journal.read(name, runs) for name in ("entities", *outputs)}
+    return ImportResult(back["entities"].drop("run_id"), import_manifest(back["entities"], dialect), back["findings"],
+                        back["reconciliation"], back["admission"], rejects, back["status"], back["documents"])
 
 
 # ---------------------------------------------------------------------------
@@ -290,8 +345,6 @@ def run_export(entities: DataFrame, requests: DataFrame, profile: str, out_root:
     the reconciliation and rejects are published under ``out_root``.  The returned
     result reads the written tables.
     """
-    from rackbook.sources import sinks
-    import uuid
     spark = entities.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
     res = export_catalog(entities, requests, profile)
@@ -347,14 +400,6 @@ def roundtrip_audit(entities: DataFrame, export_profile: str = "v2_full", import
     up as surplus of the first export.
     """
     from rackbook.sources.tables import once
-    spark = entities.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        # Each step reads the table of the one before instead of nesting its plan.
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     source = stored(once(entities, "entity_row_id"), "audit-source")
     first = stored(X.sheet_rows(export_tagged(source, export_profile), export_profile), "audit-export")
     rows = stored(canonical_rows(rendered_as_sheet_rows(first)), "audit-rows")

@@ -16,9 +16,12 @@ from rackbook import registry as R
 from rackbook.functions import attrs as A
 from rackbook.functions import cleanse as C
 from rackbook.operators import analytics as AN
+from rackbook.operators import changes as CH
 from rackbook.operators import exporters as X
+from rackbook.operators import impact as IM
 from rackbook.operators import importers as I
 from rackbook.operators import migrate as M
+from rackbook.operators import networks as N
 from rackbook.operators import quality as Q
 from rackbook.operators import reconcile as REC
 from rackbook.operators import sheets as S
@@ -543,3 +546,52 @@ def write_workbooks(spark: SparkSession, base: str, out_root: str | None = None)
 def roundtrip_audit(spark: SparkSession, base: str) -> DataFrame:
     return J.roundtrip_audit(_ents(spark, base))
 
+
+
+# ---------------------------------------------------------------------------
+# Changes and impact
+# ---------------------------------------------------------------------------
+
+def overlapping_networks(spark: SparkSession, base: str) -> DataFrame:
+    """Networks of one catalog and VRF that claim the same addresses."""
+    return N.overlapping_networks(I.import_networks(_canon(spark, base), ("v2",)))
+
+
+def locate_device_addresses(spark: SparkSession, base: str) -> DataFrame:
+    """The network that holds each device's address, and whether the device is connected to it."""
+    rows = _canon(spark, base)
+    return N.locate_device_addresses(I.import_devices(rows, ("v2",)), I.import_networks(rows, ("v2",)))
+
+
+def entity_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every archived entity with the time it was valid."""
+    return CH.entity_history(T.read_table(spark, base, "entity_snapshots"))
+
+
+def catalog_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Entities added and removed per catalog and week."""
+    return CH.catalog_growth(T.read_table(spark, base, "entity_snapshots"))
+
+
+def workbook_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Days since each workbook's last save, and whether it changed since its last import."""
+    return CH.workbook_freshness(*(T.read_table(spark, base, t) for t in ("workbook_files", "sheet_saves", "run_requests")))
+
+
+def import_preview(spark: SparkSession, base: str) -> DataFrame:
+    """What the import of each catalog would create, change or delete; nothing is published."""
+    tables = [T.read_table(spark, base, t) for t in ("sheet_rows", "sheet_headers", "workbook_files", "run_requests")]
+    imported = [J.stored(J.import_entities(J.stage_rows(J.admitted_rows(*tables, d)[0], scratch_path(spark, f"preview-{d}")), d)
+                         .select("catalog", F.lit(d).alias("dialect"), "kind", "entity_id", "attrs"), f"preview-{d}") for d in ("v1", "v2")]
+    return CH.import_preview(imported[0].unionByName(imported[1]), _ents(spark, base))
+
+
+def outage_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Services lost or degraded with each data centre, zone and region."""
+    rows, v2 = _canon(spark, base), ("v2",)
+    return IM.outage_impact(I.import_datacenters(rows, v2), I.import_zones(rows, v2), I.import_regions(rows, v2), I.import_tech_services(rows, v2))
+
+
+def where_used(spark: SparkSession, base: str) -> DataFrame:
+    """Everything that refers to an entity, before its ID is renamed or deleted."""
+    return IM.where_used(_ents(spark, base))

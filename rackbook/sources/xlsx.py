@@ -2,8 +2,9 @@
 
 Only cell values are handled: shared and inline strings, numbers, booleans and cached
 formula results on read; inline strings on write.  Styles, formulas and layout are
-not kept.  A sheet holds at most 1,048,576 rows and a cell at most 32,767 characters;
-writing beyond that fails with a clear error.
+not kept.  A sheet holds at most 1,048,576 rows, so longer ones go on in a further sheet; a
+cell holds at most 32,767 characters, and longer texts are cut there and counted.
+Characters that XML can't hold are spelled ``_xHHHH_``, as the format says.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ MAX_CELL = 32_767
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
-_ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+#: Characters to spell out, and texts that look like such a spelling.
+_SPELLED = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_SPELLING = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def _col_name(i: int) -> str:
@@ -65,7 +68,7 @@ def read_workbook(data: bytes) -> Iterator[tuple[int, str, list[list[str | None]
     if "xl/sharedStrings.xml" in names:
         root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
         for si in root.findall("m:si", _NS):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+            shared.append(_unspelled("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))))
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
@@ -90,7 +93,7 @@ def _read_sheet(xml: bytes, shared: list[str]) -> Iterator[list[str | None]]:
             if t == "s" and v is not None:
                 values[idx] = shared[int(v.text)]
             elif t == "inlineStr":
-                values[idx] = "".join(x.text or "" for x in c.iter(f"{{{_NS['m']}}}t"))
+                values[idx] = _unspelled("".join(x.text or "" for x in c.iter(f"{{{_NS['m']}}}t")))
             elif t == "b" and v is not None:
                 values[idx] = "True" if v.text == "1" else "False"
             elif v is not None and v.text is not None:
@@ -119,13 +122,14 @@ _ROOT_RELS = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
               'Target="xl/workbook.xml"/></Relationships>')
 
 
+def _unspelled(text: str) -> str:
+    return _SPELLING.sub(lambda m: chr(int(m[1], 16)), text)
+
+
 def _cell_xml(col: int, row: int, value) -> str:
     if value is None:
         return ""
-    text = str(value)
-    if len(text) > MAX_CELL:
-        raise ValueError(f"cell {_col_name(col)}{row} holds {len(text)} characters; XLSX allows {MAX_CELL}")
-    text = _ILLEGAL.sub("", text)
+    text = _SPELLED.sub(lambda m: f"_x{ord(m[0]):04X}_", str(value)[:MAX_CELL])
     space = ' xml:space="preserve"' if text != text.strip() else ""
     return f'<c r="{_col_name(col)}{row}" t="inlineStr"><is><t{space}>{escape(text)}</t></is></c>'
 
@@ -138,20 +142,30 @@ class WorkbookWriter:
         self._sheets: list[str] = []
         self._out = None
         self._row = 0
+        #: Cells whose text was cut.
+        self.n_cut = 0
 
     def start_sheet(self, name: str, headers: Iterable[str]) -> None:
+        self._name, self._headers, self._part = name, list(headers), 1
+        self._start_part(name)
+
+    def _start_part(self, name: str) -> None:
+        if len(name) > 31 or name in self._sheets:
+            raise ValueError(f"no workbook can hold a further sheet named {name!r}")
         self._finish_sheet()
         self._sheets.append(name)
         self._out = self._zf.open(f"xl/worksheets/sheet{len(self._sheets)}.xml", "w")
         self._out.write(b'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                         b'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
         self._row = 0
-        self.write_row(list(headers))
+        self.write_row(self._headers)
 
     def write_row(self, values: list) -> None:
+        if self._row == MAX_ROWS:
+            self._part += 1
+            self._start_part(f"{self._name[:24]} ({self._part})")
         self._row += 1
-        if self._row > MAX_ROWS:
-            raise ValueError(f"sheet {self._sheets[-1]!r} exceeds {MAX_ROWS} rows; write it as Parquet instead")
+        self.n_cut += sum(v is not None and len(str(v)) > MAX_CELL for v in values)
         cells = "".join(_cell_xml(i, self._row, v) for i, v in enumerate(values))
         self._out.write(f'<row r="{self._row}">{cells}</row>'.encode("utf-8"))
 

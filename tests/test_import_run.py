@@ -1,53 +1,51 @@
-"""End-to-end import: published documents read back equal the entity table."""
+"""End-to-end import: published documents read back equal the entity table, also after a stop."""
 
 from __future__ import annotations
 
 import json
-import os
 import tempfile
+from pathlib import Path
 
 import pytest
-import yaml
 
 from rackbook import queries as Q
+from rackbook.plans import jobs
+from rackbook.sources.documents import read_documents
 
 
 @pytest.fixture(scope="module")
-def v2_run(spark, data_root):
+def v2_run(spark, small):
     out = tempfile.mkdtemp(prefix="rackbook-import-test-")
-    return Q.run_import(spark, os.path.join(data_root, "sf0.001"), "v2", out), out
+    return Q.run_import(spark, small, "v2", out), out
 
 
-def _catalog_docs(out: str, catalog: str) -> dict[str, dict]:
-    run = open(os.path.join(out, catalog, "CURRENT")).read().strip()
-    folder = os.path.join(out, catalog, "_runs", run)
-    docs = {}
-    for name in os.listdir(folder):
-        if name.endswith(".yaml"):
-            with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                docs[name] = yaml.safe_load(fh)
-    return docs
+def published(spark, out: str) -> dict[tuple[str, str, str], object]:
+    rows = read_documents(spark, out).collect()
+    assert {r["error"] for r in rows} == {None}
+    return {(r["catalog"], r["file"], r["entity_id"]): json.loads(r["attrs"]) for r in rows}
 
 
-def test_documents_round_trip_to_entities(v2_run):
+def expected(entities) -> dict[tuple[str, str, str], object]:
+    rows = entities.collect()
+    found = {(r["catalog"], r["file"], r["entity_id"]): json.loads(r["attrs"]) for r in rows}
+    assert len(found) == len(rows)
+    for catalog in {r["catalog"] for r in rows}:
+        found[catalog, "_root.yaml", None] = sorted({r["file"] for r in rows if r["catalog"] == catalog})
+    return found
+
+
+def test_documents_round_trip_to_entities(spark, v2_run):
+    res, out = v2_run
+    found = published(spark, out)
+    assert found and found == expected(res.entities)
+
+
+def test_entities_keep_their_order(spark, v2_run):
     res, out = v2_run
-    ents = res.entities.select("catalog", "file", "entity_id", "attrs").collect()
-    catalogs = sorted({r["catalog"] for r in ents})
-    assert catalogs
-    for catalog in catalogs[:5]:
-        docs = _catalog_docs(out, catalog)
-        want = {(r["file"], r["entity_id"]): json.loads(r["attrs"]) for r in ents if r["catalog"] == catalog}
-        got = {}
-        for name, doc in docs.items():
-            if name == "_root.yaml":
-                continue
-            assert len(doc) == 1, "one namespace per document"
-            (entities,) = doc.values()
-            for eid, attrs in entities.items():
-                got[(name, eid)] = attrs
-        assert got == want
-        manifest = docs["_root.yaml"]["imports"]
-        assert manifest == sorted({f for f, _ in want})
+    place = "row_number() OVER (PARTITION BY catalog, file ORDER BY {}) - 1 AS place"
+    want = res.entities.selectExpr("catalog", "file", "entity_id", place.format("ord")).collect()
+    got = read_documents(spark, out).filter("entity_id IS NOT NULL").selectExpr("catalog", "file", "entity_id", "entity_ord AS place").collect()
+    assert set(map(tuple, got)) == set(map(tuple, want))
 
 
 def test_reports_are_published(v2_run):
@@ -56,3 +54,23 @@ def test_reports_are_published(v2_run):
     assert recon and {r["status"] for r in recon} <= {"OK", "FAIL"}
     assert res.status.count() > 0
     assert set(res.findings.columns) >= {"catalog", "severity", "rule"}
+
+
+def test_a_stopped_import_resumes_without_copies(spark, small, v2_run, monkeypatch):
+    out = tempfile.mkdtemp(prefix="rackbook-import-test-")
+    with monkeypatch.context() as m:
+        def stop(*_):
+            raise KeyboardInterrupt
+        m.setattr(jobs.sinks, "_commit", stop)  # all documents are written, none is published
+        with pytest.raises(KeyboardInterrupt):
+            Q.run_import(spark, small, "v2", out)
+    assert list(Path(out).glob("*/_runs/*/*.yaml")) and not list(Path(out).glob("*/CURRENT"))
+
+    res = Q.run_import(spark, small, "v2", out)
+    assert published(spark, out) == expected(res.entities) == expected(v2_run[0].entities)
+    assert {len(list(c.glob("_runs/*"))) for c in Path(out).iterdir() if (c / "_runs").exists()} == {1}
+
+    times = {p: p.stat().st_mtime_ns for p in Path(out).glob("*/_runs/*/*.yaml")}
+    again = Q.run_import(spark, small, "v2", out)  # everything is finished: nothing is written again
+    assert {p: p.stat().st_mtime_ns for p in times} == times
+    assert expected(again.entities) == expected(res.entities)

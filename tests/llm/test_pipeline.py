@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from rackbook.llm.common import read
+from rackbook.llm.common import read, staged
 
 
 def test_characters_cut_by_a_removed_passage_go(spark):
@@ -32,3 +34,13 @@ def test_all_stages_run_over_odd_tables(spark, odd):
     assert out.columns == [*docs.columns, "piece_ids", "round_trip"]
     assert rows and all(r.round_trip for r in rows)
     assert len({r.doc_id for r in rows}) == len(rows)
+
+
+def test_columns_of_any_name_pass_through_and_unlabelled_texts_stay(spark, odd):
+    own = ["score", "rejected", "lang_pred", "text_", "kept", "spans", "found", "row_", "bytes_", "row_key", "decoded", "document_0"]
+    docs = read(spark, odd, "documents").filter("doc_id < 40").withColumns({c: F.concat(F.lit(c), "doc_id") for c in own})
+    docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = staged(stage(spark, docs, odd), "stage")
+    rows = docs.collect()
+    assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in own)

@@ -76,9 +76,16 @@ def workbook_freshness(files: DataFrame, saves: DataFrame, requests: DataFrame,
         F.when(F.col("last_import_at").isNotNull(), F.col("changed")).alias("sheets_changed"))
 
 
-def attribute_texts(attrs: Column | str) -> Column:
-    """Each top-level attribute as JSON text with sorted keys; those that are null are left out."""
-    values = F.transform_values(F.try_variant_get(A.parse(attrs), "$", "map<string,variant>"), lambda _, v: F.to_json(v))
+def attribute_texts(attrs: Column | str, ordered: bool = True) -> Column:
+    """Each top-level attribute as JSON text with sorted keys; those that are null are left out.
+
+    Unless ``ordered``, lists with the same items give the same text.
+    """
+    def text(_, v: Column) -> Column:
+        items = F.array_sort(F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda x: F.to_json(x)))
+        return F.to_json(v) if ordered else F.coalesce(F.to_json(items), F.to_json(v))
+
+    values = F.transform_values(F.try_variant_get(A.parse(attrs), "$", "map<string,variant>"), text)
     known = F.map_filter(values, lambda _, v: v.isNotNull() & (v != "null"))
     return F.coalesce(known, F.create_map().cast("map<string,string>"))
 

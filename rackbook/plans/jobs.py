@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rackbook import registry as R
 from rackbook.functions import attrs as A
+from rackbook.operators import changes as CH
 from rackbook.operators import exporters as X
 from rackbook.operators import importers as I
 from rackbook.operators import quality as Q
@@ -413,3 +414,38 @@ def roundtrip_audit(entities: DataFrame, export_profile: str = "v2_full", import
             .select("catalog", "sheet",
                     F.when(F.col("nl") > F.col("nr"), F.lit("export")).otherwise(F.lit("reexport")).alias("side"),
                     "values", F.abs(F.col("nl") - F.col("nr")).cast("bigint").alias("count")))
+
+
+def dialect_switch_losses(entities: DataFrame) -> DataFrame:
+    """What each catalog would lose by moving to the other dialect through workbooks.
+
+    Every entity is written to sheets by the full exporter of its own dialect and read back
+    by the importer of the other.  Per entity, ``new_kind`` says as what it arrives (null:
+    not at all), and ``altered`` names the attributes that then lack their value.  Of copies
+    in several documents the last one travels.
+    """
+    namespace = F.col("namespace")
+    v1 = namespace.isin([R.V1_PREFIX + k.v1_suffix for k in R.KINDS])
+    position = F.struct("file_ord", "file", "ns_ord", "entity_ord", "entity_row_id")
+    key = ["catalog", "direction", "kind", "entity_id"]
+    source = stored(entities.filter("entity_id IS NOT NULL").withColumns({
+        "direction": F.when(v1, "v1_to_v2").otherwise("v2_to_v1"), "kind": REC.kind_from_namespace(namespace)})
+        .filter("kind IS NOT NULL").groupBy(*key).agg(F.max_by(F.struct("namespace", "attrs", position.alias("p")), position).alias("e"))
+        .select(*key, "e.namespace", "e.attrs", "e.p.*"), "switch-source")
+    arrived = []
+    for direction, profile, dialect in (("v1_to_v2", "v1", "v2"), ("v2_to_v1", "v2_full", "v1")):
+        leaving = source.filter(F.col("direction") == direction).drop("direction", "kind")
+        sheets = stored(X.sheet_rows(export_tagged(leaving, profile), profile), f"switch-{direction}")
+        rows = stored(canonical_rows(rendered_as_sheet_rows(sheets)), f"switch-rows-{direction}")
+        arrived.append(import_entities(rows, dialect).select("catalog", F.lit(direction).alias("direction"), "kind", "entity_id", "attrs"))
+    # A network arrives once for each of its documents, with the same attributes.
+    arrived = stored(arrived[0].unionByName(arrived[1]).groupBy(*key).agg(F.first("attrs").alias("new_attrs")), "switch-arrived")
+    services = (arrived.filter(F.col("kind").isin(*R.TECH_SERVICE_KINDS)).groupBy("catalog", "direction", "entity_id")
+                .agg(F.min("kind").alias("service_kind"), F.min_by("new_attrs", "kind").alias("service_attrs")))
+    is_service, same = F.col("kind").isin(*R.TECH_SERVICE_KINDS), F.col("new_attrs").isNotNull()
+    both = (source.join(arrived, key, "left").join(services, ["catalog", "direction", "entity_id"], "left")
+            .withColumn("new_kind", F.when(same, F.col("kind")).when(is_service, F.col("service_kind")))
+            .withColumns({"old": CH.attribute_texts("attrs", ordered=False),
+                          "new": CH.attribute_texts(F.when(same, F.col("new_attrs")).otherwise(F.col("service_attrs")), ordered=False)}))
+    lacking = F.array_sort(F.filter(F.map_keys("old"), lambda k: ~F.try_element_at("old", k).eqNullSafe(F.try_element_at("new", k))))
+    return both.select(*key, "new_kind", F.when(F.col("new_kind").isNotNull(), lacking).otherwise(F.array().cast("array<string>")).alias("altered"))

@@ -595,3 +595,8 @@ def outage_impact(spark: SparkSession, base: str) -> DataFrame:
 def where_used(spark: SparkSession, base: str) -> DataFrame:
     """Everything that refers to an entity, before its ID is renamed or deleted."""
     return IM.where_used(_ents(spark, base))
+
+
+def dialect_switch_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Entities and attributes that would not arrive if each catalog moved to the other dialect."""
+    return J.dialect_switch_losses(T.read_table(spark, base, "catalog_entities"))

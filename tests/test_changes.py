@@ -9,6 +9,8 @@ import random
 from itertools import combinations
 
 from rackbook.operators import changes, impact, networks
+from rackbook.plans import jobs
+from tests.helpers import entities as entity_rows
 
 DAY = dt.timedelta(days=1)
 T0 = dt.datetime(2026, 1, 4, 23, 0)  # a Sunday evening
@@ -178,3 +180,17 @@ def test_uses_are_found_at_any_depth_but_not_in_names(spark):
     assert as_set(impact.where_used(rows)) == {
         ("c", "t", "ns", "u", "a", ("f0", "f1")), ("c", "t2", "ns", "u", "a", ("f0",)), ("c", odd, "ns", "u", "a", ("f0",)),
         ("c", "u", "ns", "t", "b", ("f2",)), ("c", "t", "ns", "long", "to", ("f6",))}
+
+
+def test_switching_dialects_names_what_is_lost(spark):
+    v1, v2 = "seaf.ta.services.", "seaf.company.ta.services."
+    rows = [("a.yaml", v1 + "dc_region", "x.r1", '{"title":"North","description":null,"external_id":"r1"}'),
+            ("a.yaml", v1 + "kb", "x.kb1", '{"title":"lost","tag":"t","network_connection":["x.n2","x.n1"]}'),
+            ("a.yaml", v1 + "logical_link", "x.l1", '{"source":"x.r1"}'),
+            ("a.yaml", v1 + "software", "x.s1", '{"title":"S","own":1}'),
+            ("a.yaml", v2 + "dc_offices", "x.o1", '{"title":"old"}'), ("b.yaml", v2 + "dc_offices", "x.o1", '{"title":"new  text","region":"x.r1"}'),
+            ("b.yaml", v2 + "stands", "x.st", "{}"), ("b.yaml", "other", "x", "{}")]
+    assert as_set(jobs.dialect_switch_losses(entity_rows(spark, rows))) == {
+        ("c1", "v1_to_v2", "dc_region", "x.r1", "dc_region", ()), ("c1", "v1_to_v2", "kb", "x.kb1", "kb", ("title",)),
+        ("c1", "v1_to_v2", "logical_link", "x.l1", None, ()), ("c1", "v1_to_v2", "software", "x.s1", "compute_service", ("own",)),
+        ("c1", "v2_to_v1", "office", "x.o1", "office", ("title",)), ("c1", "v2_to_v1", "stand", "x.st", None, ())}

@@ -30,10 +30,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a staged table for broadcast if a measurement proves it small; else leave the join to adaptive execution."""
+def is_small(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether the rows of a staged table, written out as text, take no more than ``limit`` bytes."""
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(df) if size <= limit else df
+    return size <= (BROADCAST_BYTES if limit is None else limit)
+
+
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Mark a staged table for broadcast if a measurement proves it small; else leave the join to adaptive execution."""
+    return F.broadcast(df) if is_small(df, limit) else df
 
 
 def held_out(key: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackbook.llm.common import broadcast_if_small, staged
+from rackbook.llm.common import broadcast_if_small, is_small, staged
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Distinct beginnings counted in a task before it passes them on.
@@ -147,6 +147,46 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"id": pa.array(ids), "total": pa.array(total)})
 
 
+def _added_up_in_tasks(rows: DataFrame, steps: DataFrame, longest: int, min_ratio: float) -> DataFrame:
+    """``rows`` with their number of words ``n`` in place of the text, and the ``total`` of their ratios.
+
+    Every task has the whole table of steps, so texts are read once and not shuffled.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(dict(steps.select("start", "step").collect()))
+
+    class Ratios(dict):
+        def __missing__(self, word: str) -> float:
+            ratio = sum(sent.value.get(start, 0.0) for start in beginnings(word, longest))
+            if len(self) >= FLUSH:
+                self.clear()
+            self[word] = ratio = ratio if ratio > min_ratio else 0.0
+            return ratio
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios = Ratios()
+        for b in batches:
+            words = (LETTERS.findall(t.lower()) if t else [] for t in b.column("text").to_pylist())
+            n, total = zip(*((len(w), sum(map(ratios.__getitem__, w))) for w in words)) if b.num_rows else ((), ())
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(n, pa.int64()), pa.array(total, pa.float64())],
+                                             [*b.schema.names[:-1], "n", "total"])
+
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema[:-1])
+    return rows.mapInArrow(rate, f"{schema}n long, total double")
+
+
+def _added_up_by_joins(rows: DataFrame, steps: DataFrame, longest: int, min_ratio: float) -> DataFrame:
+    """The same for a table of steps of any size: it is joined to an index of the words."""
+    index = indexed(rows, longest)
+    used = index.filter("word IS NOT NULL").select("id", "word", "places")
+    starts = used.select("word").distinct().select(
+        "word", F.explode(F.expr("transform(sequence(1, length(word)), n -> left(word, n))")).alias("start"))
+    telling = staged(starts.join(steps, "start").groupBy("word").agg(F.sum("step").alias("ratio"))
+                     .filter(F.col("ratio") > min_ratio), "telling-words")
+    totals = (used.join(broadcast_if_small(telling), "word").select("id", "places", "ratio")
+              .mapInArrow(_spread, "id long, total double").groupBy("id").agg(F.sum("total").alias("total")))
+    return index.filter("word IS NULL").drop("word", "places").join(totals, "id", "left")
+
+
 def score(docs: DataFrame, learned: dict[str, DataFrame], key: str = "doc_id", text: str = "text",
           extra: tuple[str, ...] = (), threshold: float = 0.3, evidence: float = 0.04,
           padding_words: int = 30, longest: int = 9, min_ratio: float = 2.0) -> DataFrame:
@@ -160,16 +200,9 @@ def score(docs: DataFrame, learned: dict[str, DataFrame], key: str = "doc_id", t
     """
     if not learned:
         return docs.select(key, *extra, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    index = indexed(docs.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate((key, *extra))], F.col(text).alias("text")), longest)
-    used = index.filter("word IS NOT NULL").select("id", "word", "places")
-    starts = used.select("word").distinct().select(
-        "word", F.explode(F.expr("transform(sequence(1, length(word)), n -> left(word, n))")).alias("start"))
-    telling = staged(starts.join(broadcast_if_small(learned["steps"]), "start").groupBy("word").agg(F.sum("step").alias("ratio"))
-                     .filter(F.col("ratio") > min_ratio), "telling-words")
-    totals = (used.join(broadcast_if_small(telling), "word").select("id", "places", "ratio")
-              .mapInArrow(_spread, "id long, total double").groupBy("id").agg(F.sum("total").alias("total")))
+    rows = docs.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate((key, *extra))], F.col(text).alias("text"))
+    add_up = _added_up_in_tasks if is_small(learned["steps"]) else _added_up_by_joins
     e = F.coalesce("total", F.lit(0.0)) / (F.col("n") + padding_words)
-    rated = index.filter("word IS NULL").drop("word", "places").join(totals, "id", "left").withColumn(
-        "score", e / (e + evidence * (1 - threshold) / threshold))
+    rated = add_up(rows, learned["steps"], longest, min_ratio).withColumn("score", e / (e + evidence * (1 - threshold) / threshold))
     return rated.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate((key, *extra))], "score",
                         (F.col("score") >= threshold).cast("int").alias("predicted"))

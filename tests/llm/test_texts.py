@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rackbook.llm import chat, decontaminate, language, pieces, quality, queries, repeats, simhash, toxicity
+from rackbook.llm import chat, common, decontaminate, language, pieces, quality, queries, repeats, simhash, toxicity
 
 DOCS = "doc_id long, text string, extra string"
 
@@ -172,3 +172,14 @@ def test_quality_tells_junk_from_prose(spark, medium):
     assert sum(good) / len(good) > 0.98 and sum(r.keep == bool(r.quality) for r in told) / len(told) > 0.88
     odd = spark.createDataFrame([(1, None, ""), (2, "", ""), (3, "a", "")], DOCS)
     assert {r.doc_id: r.score for r in quality.score(odd, quality.fit(docs.limit(0))).collect()} == {1: 0.0, 2: 0.0, 3: 0.5}
+
+
+def test_toxicity_scores_do_not_depend_on_the_size_of_the_model(spark, monkeypatch):
+    # Made-up texts; "grumph" and its inflections stand for toxic words.
+    texts = [(i, f"a quiet note {i % 7} on gardens " + ("you grumph" + "ed" * (i % 2) if i % 3 == 0 else "and trees"), int(i % 3 == 0)) for i in range(90)]
+    docs = spark.createDataFrame([*texts, (90, None, None), (91, "", None), (92, "GRUMPHING", None)], "doc_id long, text string, toxic int")
+    learned = toxicity.fit(docs)
+    at_once = {r.doc_id: (round(r.score, 9), r.predicted) for r in toxicity.score(docs, learned).collect()}
+    monkeypatch.setattr(common, "BROADCAST_BYTES", 0)
+    assert {r.doc_id: (round(r.score, 9), r.predicted) for r in toxicity.score(docs, learned).collect()} == at_once
+    assert all(at_once[i][1] == y for i, _, y in texts) and at_once[90] == at_once[91] == (0, 0) and at_once[92][0] > 0

@@ -9,6 +9,7 @@ from rackbook.functions import attrs as A
 from rackbook.operators.reconcile import kind_from_namespace
 
 ENTITY = ["catalog", "namespace", "entity_id"]
+DOCUMENT_ORDER = ["file_ord", "file", "ns_ord", "entity_ord", "entity_row_id"]
 
 
 def snapshots(archive: DataFrame) -> DataFrame:
@@ -90,6 +91,12 @@ def attribute_texts(attrs: Column | str, ordered: bool = True) -> Column:
     return F.coalesce(known, F.create_map().cast("map<string,string>"))
 
 
+def last_copies(entities: DataFrame, *order: str) -> DataFrame:
+    """(catalog, kind, entity_id, attrs): each entity of a known kind as its last copy in ``order`` has it."""
+    return (entities.filter("entity_id IS NOT NULL").withColumn("kind", kind_from_namespace(F.col("namespace"))).filter("kind IS NOT NULL")
+            .groupBy("catalog", "kind", "entity_id").agg(F.max_by("attrs", F.struct(*order)).alias("attrs")))
+
+
 def import_preview(imported: DataFrame, entities: DataFrame) -> DataFrame:
     """What an import (catalog, dialect, kind, entity_id, attrs) would create, change or delete in ``entities``.
 
@@ -98,9 +105,7 @@ def import_preview(imported: DataFrame, entities: DataFrame) -> DataFrame:
     """
     key = ["catalog", "dialect", "kind", "entity_id"]
     new = imported.groupBy(*key).agg(F.first("attrs").alias("attrs"), F.lit(True).alias("is_new"))
-    position = F.struct("file_ord", "file", "ns_ord", "entity_ord", "entity_row_id")
-    old = (entities.filter("entity_id IS NOT NULL").withColumn("kind", kind_from_namespace(F.col("namespace"))).filter("kind IS NOT NULL")
-           .groupBy("catalog", "kind", "entity_id").agg(F.max_by("attrs", position).alias("old_attrs"), F.lit(True).alias("is_old"))
+    old = (last_copies(entities, *DOCUMENT_ORDER).select("catalog", "kind", "entity_id", F.col("attrs").alias("old_attrs"), F.lit(True).alias("is_old"))
            .join(imported.select("catalog", "dialect").distinct(), "catalog"))
     both = (new.join(old, key, "full_outer")
             .withColumns({"a": attribute_texts("old_attrs"), "b": attribute_texts("attrs")}))
@@ -110,3 +115,43 @@ def import_preview(imported: DataFrame, entities: DataFrame) -> DataFrame:
     change = (F.when(F.col("is_old").isNull(), "create").when(F.col("is_new").isNull(), "delete")
               .when(F.size("changed") > 0, "update").otherwise("same"))
     return both.withColumn("changed", changed).select(*key, change.alias("change"), "changed")
+
+
+def merge_edits(archive: DataFrame, entities: DataFrame, imported: DataFrame, written: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Entities with the edits of both sides since the newest snapshot: documents edited by hand, and workbooks.
+
+    Attributes merge one by one.  A value that only one side changed is taken from there; if
+    both changed it differently, the one set by hand stays and its name is listed in
+    ``conflicts``.  ``written`` names the attributes of each kind that an import can write;
+    others are left as they are in the documents.  Catalogs without a snapshot or without
+    imported entities have no rows, nor have entities with neither an attribute nor a conflict.
+    """
+    key = ["catalog", "kind", "entity_id"]
+    newest = (archive.groupBy("catalog").agg(F.max("loaded_at").alias("loaded_at"))
+              .join(imported.select("catalog").distinct(), "catalog", "left_semi"))
+    versions = {"base": last_copies(archive.join(newest, ["catalog", "loaded_at"]), "file", "snapshot_row_id"),
+                "hand": last_copies(entities, *DOCUMENT_ORDER).join(newest, "catalog", "left_semi"),
+                "book": imported.groupBy(*key).agg(F.first("attrs").alias("attrs")).join(newest, "catalog", "left_semi")}
+    base, hand, book = (v.filter(F.col("kind").isin(*written)).select(*key, attribute_texts("attrs").alias(name)) for name, v in versions.items())
+    of_kind = F.create_map(*(F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x)) for item in written.items() for x in item))
+    none = F.create_map().cast("map<string,string>")
+    all_three = (base.join(hand, key, "full_outer").join(book, key, "full_outer").withColumn("written", of_kind[F.col("kind")])
+                 .withColumns({name: F.coalesce(name, none) for name in versions}))
+
+    def merged(name: Column) -> Column:
+        old, ours, theirs = (F.try_element_at(v, name) for v in versions)
+        by_hand = ~F.array_contains("written", name) | ours.eqNullSafe(theirs) | theirs.eqNullSafe(old)
+        untouched = ours.eqNullSafe(old)
+        return F.struct(name.alias("name"), F.when(~by_hand & untouched, theirs).otherwise(ours).alias("value"),
+                        (~by_hand & ~untouched).alias("conflict"))
+
+    def member(m: Column) -> Column:  # the name is quoted as JSON by writing an object {name: 0}
+        quoted = F.to_json(F.create_map(m["name"], F.lit(0)))
+        return F.concat(F.substring(quoted, F.lit(2), F.char_length(quoted) - 3), m["value"])
+
+    names = F.array_sort(F.array_distinct(F.flatten(F.array(*(F.map_keys(v) for v in versions)))))
+    return (all_three.withColumn("merged", F.transform(names, merged))
+            .select(*key, F.transform(F.filter("merged", lambda m: m["value"].isNotNull()), member).alias("members"),
+                    F.transform(F.filter("merged", lambda m: m["conflict"]), lambda m: m["name"]).alias("conflicts"))
+            .filter((F.size("members") > 0) | (F.size("conflicts") > 0))
+            .select(*key, F.concat(F.lit("{"), F.array_join("members", ","), F.lit("}")).alias("attrs"), "conflicts"))

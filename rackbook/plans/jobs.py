@@ -22,18 +22,11 @@ from rackbook.operators import importers as I
 from rackbook.operators import quality as Q
 from rackbook.operators import reconcile as REC
 from rackbook.operators.sheets import canonical_rows
-from rackbook.session import scratch_path
+from rackbook.session import stored
 from rackbook.sources import sinks
 from rackbook.sources.storage import filesystem
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back, so that later steps read its table instead of nesting its plan."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 @dataclass
 class ImportResult:
     entities: DataFrame        # catalog, kind, file, entity_id, attrs, ord

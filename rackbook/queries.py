@@ -24,6 +24,7 @@ from rackbook.operators import migrate as M
 from rackbook.operators import networks as N
 from rackbook.operators import quality as Q
 from rackbook.operators import reconcile as REC
+from rackbook.operators import references as REF
 from rackbook.operators import sheets as S
 from rackbook.plans import jobs as J
 from rackbook.session import scratch_path
@@ -563,6 +564,18 @@ def locate_device_addresses(spark: SparkSession, base: str) -> DataFrame:
     return N.locate_device_addresses(I.import_devices(rows, ("v2",)), I.import_networks(rows, ("v2",)))
 
 
+def network_islands(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of networks joined by shared devices; a group of one is cut off from the rest."""
+    rows = _canon(spark, base)
+    return REF.network_islands(I.import_networks(rows, ("v2",)), I.import_devices(rows, ("v2",)))
+
+
+def suggest_network_refs(spark: SparkSession, base: str, max_distance: int = 2) -> DataFrame:
+    """Known networks whose IDs are closest to each unknown network that is referred to."""
+    rows = _canon(spark, base)
+    return REF.suggest_network_refs(Q.dangling_network_refs(rows), Q.known_networks(rows), max_distance)
+
+
 def entity_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every archived entity with the time it was valid."""
     return CH.entity_history(T.read_table(spark, base, "entity_snapshots"))
@@ -578,12 +591,21 @@ def workbook_freshness(spark: SparkSession, base: str) -> DataFrame:
     return CH.workbook_freshness(*(T.read_table(spark, base, t) for t in ("workbook_files", "sheet_saves", "run_requests")))
 
 
+def imported_entities(spark, base, dialect: str) -> DataFrame:
+    """What the import of each catalog would write; nothing is published."""
+    tables = [T.read_table(spark, base, t) for t in ("sheet_rows", "sheet_headers", "workbook_files", "run_requests")]
+    rows = J.stage_rows(J.admitted_rows(*tables, dialect)[0], scratch_path(spark, f"preview-{dialect}"))
+    return J.stored(J.import_entities(rows, dialect).select("catalog", F.lit(dialect).alias("dialect"), "kind", "entity_id", "attrs"), f"preview-{dialect}")
+
+
 def import_preview(spark: SparkSession, base: str) -> DataFrame:
     """What the import of each catalog would create, change or delete; nothing is published."""
-    tables = [T.read_table(spark, base, t) for t in ("sheet_rows", "sheet_headers", "workbook_files", "run_requests")]
-    imported = [J.stored(J.import_entities(J.stage_rows(J.admitted_rows(*tables, d)[0], scratch_path(spark, f"preview-{d}")), d)
-                         .select("catalog", F.lit(d).alias("dialect"), "kind", "entity_id", "attrs"), f"preview-{d}") for d in ("v1", "v2")]
-    return CH.import_preview(imported[0].unionByName(imported[1]), _ents(spark, base))
+    return CH.import_preview(imported_entities(spark, base, "v1").unionByName(imported_entities(spark, base, "v2")), _ents(spark, base))
+
+
+def merge_edits(spark: SparkSession, base: str) -> DataFrame:
+    """Documents with both the edits made by hand and those made in workbooks since the last snapshot."""
+    return CH.merge_edits(T.read_table(spark, base, "entity_snapshots"), _ents(spark, base), imported_entities(spark, base, "v2"), R.V2_IMPORTED_ATTRIBUTES)
 
 
 def outage_impact(spark: SparkSession, base: str) -> DataFrame:

@@ -62,6 +62,24 @@ COMPONENT_KINDS = ("server", "hw_storage", "user_device", "k8s_node", "k8s_names
 LINK_KINDS = ("logical_link", "network_link")
 STAND_KINDS = ("stand", "environment")
 
+# Attributes that a dialect-2 import can write, by kind; documents may hold others, added by hand.
+_SERVICE = ("title", "description", "location", "network_connection", "availabilityzone")
+V2_IMPORTED_ATTRIBUTES = {
+    "dc_region": ("description", "external_id", "title"),
+    "dc_az": ("description", "external_id", "region", "title", "vendor"),
+    "dc": ("address", "availabilityzone", "description", "external_id", "ownership", "rack_qty", "tier", "title", "type", "vendor"),
+    "office": ("address", "description", "external_id", "region", "title"),
+    "network_segment": ("title", "description", "sber"),
+    "network": ("title", "description", "type", "location", "segment", "vlan", "ipnetwork", "lan_type", "wan_ip", "provider", "VRF"),
+    "kb": ("title", "description", "status", "technology", "software_name", "tag", "network_connection"),
+    "components.network": ("title", "realization_type", "type", "network_connection", "segment", "model", "purpose", "address",
+                           "description", "location"),
+    "compute_service": (*_SERVICE, "service_type"),
+    "cluster": (*_SERVICE, "service_type", "reservation_type"),
+    "monitoring": (*_SERVICE, "role", "ha", "monitored_services"),
+    "backup": (*_SERVICE, "path", "backed_up_services"),
+}
+
 # Export profiles and the kinds each one registers.
 EXPORT_PROFILES = ("v1", "v2_basic", "v2_full")
 PROFILE_DIALECT = {"v1": "v1", "v2_basic": "v2", "v2_full": "v2"}

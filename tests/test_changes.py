@@ -8,6 +8,9 @@ import json
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from rackbook import queries, registry
 from rackbook.operators import changes, impact, networks
 from rackbook.plans import jobs
 from tests.helpers import entities as entity_rows
@@ -194,3 +197,29 @@ def test_switching_dialects_names_what_is_lost(spark):
         ("c1", "v1_to_v2", "dc_region", "x.r1", "dc_region", ()), ("c1", "v1_to_v2", "kb", "x.kb1", "kb", ("title",)),
         ("c1", "v1_to_v2", "logical_link", "x.l1", None, ()), ("c1", "v1_to_v2", "software", "x.s1", "compute_service", ("own",)),
         ("c1", "v2_to_v1", "office", "x.o1", "office", ("title",)), ("c1", "v2_to_v1", "stand", "x.st", None, ())}
+
+
+def test_merged_edits_keep_both_sides_and_name_conflicts(spark):
+    old = {"title": "t", "vendor": "v", "region": "r", "description": "d", "own": 1}
+    by_hand = {"title": "hand", "vendor": "v", "region": "hand", "own": [2, 1], 'odd "name"': {"b": None, "a": "я"}}
+    in_book = {"title": "t", "vendor": "book", "region": "book", "description": None, "external_id": "new"}
+    text = lambda **v: json.dumps(v, ensure_ascii=False)
+    zones = "seaf.company.ta.services.dc_azs"
+    archive = [(1, "c", T0, "a", zones, "z", text(title="too old")), (2, "c", T0 + DAY, "a", zones, "z", text(title="first copy")), (3, "c", T0 + DAY, "b", zones, "z", text(**old)),
+               (4, "c", T0 + DAY, "a", zones, "gone", text(title="t", own=1)), (5, "no import", T0, "a", zones, "z", "{}"), (6, "c", T0 + DAY, "a", zones, "lost", text(title="t"))]
+    hand = [("a", zones, "z", text(**by_hand)), ("a", zones, "gone", text(title="t", own=1)), ("a", zones, "lost", text(title="changed")),
+            ("a", "seaf.ta.services.stand", "s", text(title="no import writes stands"))]
+    book = [("c", "dc_az", "z", text(**in_book)), ("c", "dc_az", "added", text(title="A")), ("c", "dc_az", "empty", text(title=None)), ("no snapshot", "dc_az", "z", text(title="A"))]
+    got = changes.merge_edits(spark.createDataFrame(archive, ARCHIVE), entity_rows(spark, hand, "c"),
+                              spark.createDataFrame(book, "catalog string, kind string, entity_id string, attrs string"), registry.V2_IMPORTED_ATTRIBUTES).collect()
+    assert {(*r[:3], tuple(r["conflicts"])): json.loads(r["attrs"]) for r in got} == {
+        ("c", "dc_az", "z", ("region",)): {"title": "hand", "vendor": "book", "region": "hand", "external_id": "new", "own": [2, 1], 'odd "name"': {"a": "я", "b": None}},
+        ("c", "dc_az", "gone", ()): {"own": 1},  # no longer in the workbook, which never held ``own``
+        ("c", "dc_az", "lost", ("title",)): {"title": "changed"}, ("c", "dc_az", "added", ()): {"title": "A"}}
+
+
+def test_an_import_writes_only_the_attributes_listed_for_it(spark, odd):
+    imported = queries.imported_entities(spark, odd, "v2")
+    found = imported.select("kind", F.explode(F.expr("json_object_keys(attrs)")).alias("name")).distinct().collect()
+    by_kind = {r["kind"]: {x["name"] for x in found if x["kind"] == r["kind"]} for r in found}
+    assert by_kind == {kind: set(names) for kind, names in registry.V2_IMPORTED_ATTRIBUTES.items()}

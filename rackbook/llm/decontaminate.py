@@ -7,6 +7,8 @@ contaminated if it holds most windows of an item and fills its slots consistentl
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,21 +33,45 @@ def _template(word: Column) -> Column:
     return F.when(word >= ":", word).when(word >= "0", "#").otherwise(F.substring(word, 1, 1))
 
 
-def windows(rows: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """(key, at, hash, slot, end) per window of ``size`` template words.
+def _typed(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, words, plain, types): the words of each text, also without marks, and as template."""
+    split = rows.filter(F.col(text).isNotNull()).select(F.col(key).alias("key"), words(F.col(text)).alias("words"))
+    return split.withColumns({"plain": F.transform("words", lambda w: F.translate(w, NAME + UNIT, "")), "types": F.transform("words", _template)})
+
+
+def _of_size(n: int, source: str) -> Column:
+    """Every ``n`` words in a row: their position, the hash of what ``source`` holds for them, and the first and last if placeholders."""
+    hashed = F.transform(source, lambda w, i: F.struct(
+        i.alias("at"), F.xxhash64(w, *[F.get(source, i + k) for k in range(1, n)]).alias("hash"),
+        *[F.when(F.get("words", i + k) < ":", F.get("words", i + k)).alias(name) for k, name in ((0, "slot"), (n - 1, "end"))]))
+    return F.slice(hashed, 1, F.greatest(F.size("words") - n + 1, F.lit(0)))
+
+
+def windows(rows: DataFrame, key: str, text: str, size: int, short: tuple[int, ...] = ()) -> DataFrame:
+    """(key, at, hash, slot, end) per window of ``size`` template words, and per window of each of the ``short`` sizes.
+
+    Short windows keep names, numbers and units as they are: their template would fit almost
+    any text.  A text without enough words has no window, nor has null.
+    """
+    found = F.concat(_of_size(size, "types"), *(_of_size(n, "plain") for n in short))
+    return _typed(rows, key, text).select("key", F.explode(found).alias("w")).select("key", "w.*")
+
 
-    ``slot`` and ``end`` are its first and last word where they are placeholders.
+def item_windows(benchmark: DataFrame, item: str, text: str, size: int) -> DataFrame:
+    """The windows of each item with their number of words, ``length``; an item of fewer than ``size`` words is one window.
 
-    A shorter text is one window.  A null text, or one without words, has none.
+    Windows of placeholders alone would meet every row of every table of numbers, so they
+    only count for items that have no others.
     """
-    split = rows.select(F.col(key).alias("key"), words(F.col(text)).alias("words"))
-    typed = split.withColumn("types", F.transform("words", _template))
-    hashed = F.transform("types", lambda w, i: F.struct(
-        F.xxhash64(w, *[F.get("types", i + k) for k in range(1, size)]).alias("hash"),
-        *[F.when(F.get("words", i + k) < ":", F.get("words", i + k)).alias(name) for k, name in ((0, "slot"), (size - 1, "end"))]))
-    count = F.when(F.size("types") > 0, F.greatest(F.size("types") - size + 1, F.lit(1))).otherwise(0)
-    return typed.select("key", F.posexplode(F.slice(hashed, 1, count)).alias("at", "w")).select(
-        "key", "at", "w.hash", "w.slot", "w.end")
+    count = F.size("words")
+    own = F.when(count >= size, _of_size(size, "types"))
+    for n in range(1, size):
+        own = own.when(count == n, _of_size(n, "plain"))
+    items = (_typed(benchmark.filter(F.col(item).isNotNull()), item, text)
+             .select("key", "types", F.least(count, F.lit(size)).alias("length"), own.alias("own")))
+    wordy = F.filter("own", lambda w: F.exists(F.slice("types", w["at"] + 1, F.col("length")), lambda t: t >= ":"))
+    return (items.withColumn("wordy", wordy).select("key", "length", F.explode(F.when(F.size("wordy") > 0, F.col("wordy")).otherwise(F.col("own"))).alias("w"))
+            .select("key", "length", "w.*").distinct())
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -59,11 +85,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     occurrence with ``min_covered`` of the windows; for an item in pieces, each window
     counts with the longest piece that holds it.  Clean documents give no row,
     nor do rows with a null key or text.  Repeated rows of a document or item count once.
+    Items of fewer than ``window_words`` words are found where all their words stand unchanged.
     """
-    items = windows(benchmark.filter(F.col(item).isNotNull()), item, item_text, window_words).distinct()
-    items = staged(items.select(F.col("key").alias("item"), F.col("at").alias("item_at"), "hash",
-                                F.col("slot").alias("item_slot"), F.col("end").alias("item_end")), "benchmark-windows")
-    found = windows(docs.filter(F.col(key).isNotNull()), key, text, window_words)
+    items = staged(item_windows(benchmark, item, item_text, window_words).select(
+        F.col("key").alias("item"), F.col("at").alias("item_at"), "hash", "length",
+        F.col("slot").alias("item_slot"), F.col("end").alias("item_end")), "benchmark-windows")
+    short = tuple(sorted(r.length for r in items.filter(F.col("length") < window_words).select("length").distinct().collect()))
+    found = windows(docs.filter(F.col(key).isNotNull()), key, text, window_words, short)
     hits = staged(found.join(broadcast_if_small(items), "hash").select(
         "key", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "slot", "item_slot", "end", "item_end"), "window-hits")
     sizes = broadcast_if_small(staged(items.groupBy("item").agg(F.countDistinct("item_at").alias("n")), "benchmark-sizes"))

@@ -126,6 +126,22 @@ def test_benchmark_sums_are_found_beside_number_tables(spark):
     assert [(r.doc_id, r.covered, r.consistent) for r in found.collect()] == [(1, 1.0, 1.0)]
 
 
+def test_short_items_are_found_inside_documents(spark):
+    bench = spark.createDataFrame([(1, "Who is Ann?"), (2, "7 km"), (3, "1 2 3 4 5 6"), (4, "?")], "item_id long, text string")
+    docs = [(1, "They asked: who is Ann? Nobody knew, after 7 km of road.", ""), (2, "Who is Bob? After 8 km", ""), (3, "10 20 30 40 50 60", ""),
+            (4, "who is", ""), (5, "Ann is who 7", ""), (6, None, ""), (7, "who is ann", "")]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, DOCS), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (1, 2), (3, 3), (7, 1)]
+
+
+def test_tables_of_numbers_meet_no_item_that_has_words(spark):
+    bench = spark.createDataFrame([(1, "Sort the list 5 3 8 1 9 2 7 in rising order please")], "item_id long, text string")
+    found = decontaminate.item_windows(bench, "item_id", "text", 5)
+    numbers = spark.createDataFrame([(1, " ".join(map(str, range(1000))))], "doc_id long, text string")
+    # Three of the ten windows hold numbers alone.
+    assert found.count() == 7 and decontaminate.windows(numbers, "doc_id", "text", 5).join(found, "hash").count() == 0
+
+
 def test_toxic_words_are_learned_in_new_forms(spark):
     rng = random.Random(9)
     plain = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]

@@ -83,6 +83,23 @@ def test_repeated_passages_go_as_in_brute_force(spark, monkeypatch):
     assert repeats.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_line_only_are_not_compared_window_by_window(spark, monkeypatch):
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))  # noise around one common line
+    line, rows, store = text(150), {}, repeats.staged
+
+    def staged(df, name):
+        out = store(df, name)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(repeats, "staged", staged)
+    monkeypatch.setattr(repeats, "FULL_CLASS", 1)
+    df = spark.createDataFrame([(i, text(500) + line + text(500), "") for i in range(30)], DOCS)
+    assert all(r.spans == [] for r in repeats.remove_repeats(df).collect())
+    assert 0 < rows["window-groups"] < 30 * 40 and rows["single-windows"] == 0
+
+
 def test_merging_runs_keeps_order_and_shared_prefixes():
     rng = random.Random(7)
     runs = [Counter(bytes(rng.choices(b"ab", k=8)) for _ in range(rng.randint(1, 40))) for _ in range(5)]

@@ -10,6 +10,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,6 +199,13 @@ def test_pieces_have_the_best_score_and_decode_to_the_text(spark):
     assert [r.decoded for r in sorted(back)] == texts
 
 
+def test_copies_count_once_in_quality_weights_at_any_size(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["plain", "words", "of", "prose", "12#$", "LOUD", "!!"], k=40)) for _ in range(40)]  # made-up texts
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:1] * 60)], "doc_id long, text string")
+    assert np.allclose(quality.fit(df, sample_docs=100), quality.fit(df, sample_docs=99.99), atol=1e-6)
+
+
 def test_quality_tells_junk_from_prose(spark, medium):
     docs, labels = queries.read(spark, medium, "documents"), queries.read(spark, medium, "labels")
     told = queries.document_quality(spark, medium).join(labels, "doc_id").collect()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from rackbook import registry as R
 from rackbook.sources import sinks, xlsx
-from rackbook.sources.documents import document_rows, entity_lines, read_documents, write_documents
+from rackbook.sources.documents import _dump, document_rows, entity_lines, read_documents, write_documents
 
 # Made-up values that YAML, XML or a spreadsheet could change.
 ODD = ["no", "007", "1:30", "2026-01-05", "=", "~", "", " outer ", "a\nb", "a\r\nb\r", "a\u2028b\u2029c\x85d", "tab\tnul\x00bell\x07", "\ufeffbom",
@@ -103,3 +103,20 @@ def test_a_full_sheet_goes_on_and_a_bad_catalog_stops_no_other(spark, regions, m
     runs = {r["catalog"]: r for r in sinks.write_workbooks(rows, out).collect()}
     assert runs["bad"]["error"] and not runs["good"]["error"] and runs["good"]["n_cut"] == 1
     assert (Path(out) / "good/CURRENT").exists() and not (Path(out) / "bad/CURRENT").exists()
+
+
+def test_small_documents_are_written_once_by_many_tasks(spark):
+    out = tempfile.mkdtemp(prefix="rackbook-files-test-")
+    rows = spark.range(3000).selectExpr("concat('c', id DIV 30) AS folder", "concat('d/', id, '.yaml') AS file", "'ns' AS namespace",
+                                        "concat('id.', id) AS entity_id", "'{}' AS attrs", "id AS ord")
+    assert write_documents(rows, out).selectExpr("count(DISTINCT path)", "sum(n_rows)").first() == (3000, 3000)
+    tasks = spark.read.parquet(*map(str, Path(out).glob("_summary/*/ranges"))).groupBy("place").agg({"file": "count", "name": "count"}).collect()
+    assert len(tasks) > 2 and all(r["count(name)"] <= 2 < r["count(file)"] for r in tasks)
+    assert len(list(Path(out).glob("c*/d/*.yaml"))) == 3000 and read_documents(spark, out).count() == 3000
+
+
+@settings(max_examples=300, deadline=None)
+@given(TEXT, VALUES)
+def test_entities_look_as_yaml_writes_them(entity_id, value):
+    lines = _dump({entity_id: value}).removesuffix("\n").split("\n")
+    assert entity_lines(entity_id, json.dumps(value)) == "".join(f"  {line}\n" for line in lines)

@@ -37,6 +37,14 @@ def test_checkpointed_duplicate_ids_equal_the_direct_plan(spark, odd):
     assert want and got == want
 
 
+def test_cells_that_a_job_does_not_read_are_dropped_before_replays(spark):
+    rows = sheet(spark, "Регионы", ["ID Региона", "Описание"], [["r1", "long text"], ["r1", None]])
+    kept = canonical_rows(rows.union(rows), only=Q.REGISTRATION_HEADERS)
+    assert [(r["id"], r["cells"]) for r in kept.collect()] == [("r1", {"ID Региона": "r1"})] * 2
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("map_filter")  # a plan lists its last step first
+
+
 def test_header_fallback_prefers_present_column(spark):
     rows = canonical_rows(sheet(spark, "Сети", ["ID Network", "Сетевой сегмент/зона(ID)", "Сетевой сегмент/зона"],
                                 [["n1", None, "seg.a"]]))

@@ -45,6 +45,15 @@ def test_cells_that_a_job_does_not_read_are_dropped_before_replays(spark):
     assert plan.index("Aggregate") < plan.index("map_filter")  # a plan lists its last step first
 
 
+def test_findings_read_only_the_headers_they_name(spark, odd):
+    rows = canonical_rows(read_table(spark, odd, "sheet_rows"))
+    report = QUERIES.findings_report(spark, odd)
+    want = Q.findings_report(Q.duplicate_ids(Q.registrations(rows)), Q.dangling_network_refs(rows)).select(report.columns)
+    assert Counter(map(tuple, report.collect())) == Counter(map(tuple, want.collect()))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("map_filter") >= plan.count("Relation [") > 0
+
+
 def test_header_fallback_prefers_present_column(spark):
     rows = canonical_rows(sheet(spark, "Сети", ["ID Network", "Сетевой сегмент/зона(ID)", "Сетевой сегмент/зона"],
                                 [["n1", None, "seg.a"]]))

@@ -8,9 +8,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,18 @@ def test_texts_that_share_a_line_only_are_not_compared_window_by_window(spark, m
     assert 0 < rows["window-groups"] < 30 * 40 and rows["single-windows"] == 0
 
 
+def test_windows_of_one_text_at_a_time_are_python_objects():
+    found = [{"first": 400 * i, "ranges": list(range(600))} for i in range(40)]
+    kind = pa.list_(pa.struct([("first", pa.int64()), ("ranges", pa.list_(pa.int32()))]))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array([found] * 100, kind)], ["row", "found"])
+    tracemalloc.start()
+    out = list(repeats._spans(iter([batch]), 400))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert out[0].column("gone_").to_pylist() == [[0, 39 * 400 + 599 + 399]] * 100
+    assert most < 16 << 20  # all texts at once take over 80 MB
+
+
 def test_merging_runs_keeps_order_and_shared_prefixes():
     rng = random.Random(7)
     runs = [Counter(bytes(rng.choices(b"ab", k=8)) for _ in range(rng.randint(1, 40))) for _ in range(5)]

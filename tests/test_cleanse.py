@@ -102,3 +102,10 @@ def test_clean_text_is_idempotent_on_plain_text(spark):
     twice = once.select(C.clean_text("y").alias("z"), "y")
     for r in twice.collect():
         assert r["z"] == r["y"]
+
+
+def test_cells_of_a_map_are_cleaned_like_single_texts(spark):
+    texts = [None, "", " ", " a \tb\r\n", "\u00a0x\u2003 y", " N/a ", "#N/A", "#N/A ", "-1.#IND", " Null", "nan b", "Keep  Case", "НЕТ  данных"]
+    df = spark.createDataFrame([({str(i): t for i, t in enumerate(texts)},)], "cells map<string,string>")
+    single = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", C.clean_text("t").alias("t"))
+    assert df.select(C.clean_cells("cells").alias("c")).first().c == {str(r.i): r.t for r in single.collect()}

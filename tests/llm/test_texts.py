@@ -213,6 +213,14 @@ def test_pieces_have_the_best_score_and_decode_to_the_text(spark):
     assert [r.decoded for r in sorted(back)] == texts
 
 
+def test_slices_bound_the_elements_of_lists():
+    ids = [[1, 2, 3], None, [], [4] * 7, [5], [6, 7]]
+    batch = pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int32()))], ["piece_ids"])
+    slices = [s.column(0).to_pylist() for s in common.in_slices(batch, "piece_ids", 4)]
+    assert sum(slices, []) == ids
+    assert len(slices) == 3 and all(sum(len(x or []) for x in s[1:]) < 4 for s in slices)  # beside its first row
+
+
 def test_copies_count_once_in_quality_weights_at_any_size(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choices(["plain", "words", "of", "prose", "12#$", "LOUD", "!!"], k=40)) for _ in range(40)]  # made-up texts
